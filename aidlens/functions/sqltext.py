@@ -153,14 +153,20 @@ WITH_ROUTED = WITH_LOADED + ", " + ROUTED
 WITH_TAGGED = WITH_ROUTED + ", " + TAGGED
 WITH_MAIN = WITH_TAGGED + ", " + CLEANED + ", " + MAIN
 
-# Index-eligible rows from loaded grants (no tagging needed).
-ELIGIBLE = (
-    "elig AS (SELECT row_id, yc AS year_clean, ct AS country, sd AS sector_description, usd_disbursements_defl "
-    f"FROM (SELECT *, {year_clean('year')} AS yc, {clean('country')} AS ct, {clean('sector_description')} AS sd, "
-    f"{is_aggregate('year')} AS agg FROM loaded) "
-    f"WHERE NOT agg AND yc IS NOT NULL AND ct IS NOT NULL AND sd IS NOT NULL AND usd_disbursements_defl IS NOT NULL "
-    f"AND {single_country('ct')})"
-)
+
+
+def eligible_sql(source: str = "loaded", extra: str = "") -> str:
+    """CTE ``elig``: single-country, single-year rows of ``source`` with the index columns."""
+    return (
+        f"elig AS (SELECT row_id, yc AS year_clean, ct AS country, sd AS sector_description, usd_disbursements_defl{extra} "
+        f"FROM (SELECT *, {year_clean('year')} AS yc, {clean('country')} AS ct, {clean('sector_description')} AS sd, "
+        f"{is_aggregate('year')} AS agg FROM {source}) "
+        f"WHERE NOT agg AND yc IS NOT NULL AND ct IS NOT NULL AND sd IS NOT NULL AND usd_disbursements_defl IS NOT NULL "
+        f"AND {single_country('ct')})"
+    )
+
+
+ELIGIBLE = eligible_sql()
 WITH_ELIGIBLE = WITH_LOADED + ", " + ELIGIBLE
 
 

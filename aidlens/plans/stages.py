@@ -23,8 +23,8 @@ from aidlens.operators.cleaning import (
     drop_export_columns,
 )
 from aidlens.operators.enrich import add_country_iso3
-from aidlens.operators.tagging import GOAL_FLAGS, add_assigned_goals, add_goal_flags
-from aidlens.sources.grants import GRANT_COLUMNS, Lookups
+from aidlens.operators.tagging import GOAL_FLAGS, add_assigned_goals, add_goal_flags, add_goal_names, explode_goals
+from aidlens.sources.grants import Lookups
 
 CLEAN_ADDED = ("duration_years", "is_nda_aggregate", "year_clean")
 ENRICH_ADDED = ("country_iso3", "thematic_score", "commitment_gap")
@@ -43,8 +43,13 @@ def tag(raw: DataFrame, lookups: Lookups, keep_goals: bool = False) -> DataFrame
     return flagged.select(*passthrough, *GOAL_FLAGS, *extra)
 
 
-def clean(tagged: DataFrame) -> DataFrame:
-    """Stage two: coerce commitments, parse durations and years, strip labels, drop five columns."""
+def clean(tagged: DataFrame, keep_row_id: bool = False) -> DataFrame:
+    """Stage two: coerce commitments, parse durations and years, strip labels, drop five columns.
+
+    With ``keep_row_id`` the identifier stays as a trailing helper column.
+    """
+    if keep_row_id:
+        tagged = tagged.withColumn("_row_id", F.col("row_id"))
     out = tagged.withColumns(
         {
             "usd_commitment_defl": num("usd_commitment_defl"),
@@ -54,8 +59,9 @@ def clean(tagged: DataFrame) -> DataFrame:
     out = add_year_fields(out)
     out = clean_labels(out, LABEL_COLUMNS)
     out = drop_export_columns(out)
-    body = [c for c in out.columns if c not in CLEAN_ADDED and c not in ("goals", "goal_source")]
-    tail = [c for c in ("goals", "goal_source") if c in out.columns]
+    helpers = ("goals", "goal_source", "_row_id")
+    body = [c for c in out.columns if c not in CLEAN_ADDED and c not in helpers]
+    tail = [c for c in helpers if c in out.columns]
     return out.select(*body, *CLEAN_ADDED, *tail)
 
 
@@ -64,8 +70,9 @@ def enrich(cleaned: DataFrame, lookups: Lookups) -> DataFrame:
     out = add_country_iso3(cleaned, lookups.country_codes)
     out = add_thematic_score(out)
     out = add_commitment_gap(out)
-    body = [c for c in cleaned.columns if c not in ("goals", "goal_source")]
-    tail = [c for c in ("goals", "goal_source") if c in cleaned.columns]
+    helpers = ("goals", "goal_source", "_row_id")
+    body = [c for c in cleaned.columns if c not in helpers]
+    tail = [c for c in helpers if c in cleaned.columns]
     return out.select(*body, *ENRICH_ADDED, *tail)
 
 
@@ -83,17 +90,28 @@ def prepare_for_index(raw: DataFrame) -> DataFrame:
     )
 
 
+LONG_LABELS = ("region_macro", "region", "country", "sector_description", "subsector_description",
+               "organization_name", "Donor_country")
+LONG_COLUMNS = ("sdg_goal", "sdg_goal_name", "row_id", "year_clean", "is_nda_aggregate", *LONG_LABELS,
+                "usd_disbursements_defl", "type_of_flow")
+
+
 def goal_long(tagged_with_goals: DataFrame, goal_names: DataFrame) -> DataFrame:
     """One row per grant and goal, with goal name, year fields and cleaned labels."""
-    from aidlens.operators.tagging import add_goal_names, explode_goals
-
-    labels = ("region_macro", "region", "country", "sector_description", "subsector_description",
-              "organization_name", "Donor_country")
-    base = clean_labels(add_year_fields(tagged_with_goals), labels)
-    long = add_goal_names(explode_goals(base.select("goals", "row_id", "year_clean", "is_nda_aggregate", *labels,
-                                                    "usd_disbursements_defl", "type_of_flow")), goal_names)
-    return long.select("sdg_goal", "sdg_goal_name", "row_id", "year_clean", "is_nda_aggregate", *labels,
+    base = clean_labels(add_year_fields(tagged_with_goals), LONG_LABELS)
+    return goal_long_from_main(base, goal_names)
+
+
+def goal_long_from_main(main: DataFrame, goal_names: DataFrame) -> DataFrame:
+    """The long table from rows that already hold cleaned labels, year fields and goals.
+
+    Takes ``row_id`` from ``_row_id`` when the main table kept it that way.
+    """
+    if "_row_id" in main.columns:
+        main = main.withColumn("row_id", F.col("_row_id"))
+    rows = main.select("goals", "row_id", "year_clean", "is_nda_aggregate", *LONG_LABELS,
                        "usd_disbursements_defl", "type_of_flow")
+    return add_goal_names(explode_goals(rows), goal_names).select(*LONG_COLUMNS)
 
 
 def sorted_goal_long(long: DataFrame) -> DataFrame:
@@ -101,4 +119,3 @@ def sorted_goal_long(long: DataFrame) -> DataFrame:
     return long.orderBy(F.col("sdg_goal").asc(), F.col("region_macro").asc_nulls_last())
 
 
-__all__ = ["GRANT_COLUMNS", "clean", "enrich", "goal_long", "main_table", "prepare_for_index", "sorted_goal_long", "tag"]
