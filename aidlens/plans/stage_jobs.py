@@ -244,3 +244,7 @@ def export_main_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 EXPORT_MAIN_CSV_SQL = ENRICH_GRANTS_SQL
+
+
+LOAD_GRANTS_SQL = f"""{q.WITH_LOADED}
+SELECT * FROM loaded"""
