@@ -8,6 +8,9 @@ character set to ``btrim``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,19 +25,36 @@ NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "<N
 WS_CLASS = "[" + "".join(f"\\u{ord(ch):04x}" for ch in WHITESPACE) + "]"
 
 
+_SHARED: dict[tuple[int, str], Column] = {}
+
+
+def shared_literal(key: str, make: Callable[[], Column]) -> Column:
+    """A literal column built once per Spark context and reused in every expression.
+
+    Expression trees are immutable, so sharing a literal subtree is safe; it
+    saves rebuilding the same literal for each of dozens of columns.
+    """
+    k = (id(SparkContext._active_spark_context), key)
+    if k not in _SHARED:
+        _SHARED[k] = make()
+    return _SHARED[k]
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def strip(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.btrim(_col(c), F.lit(WHITESPACE))
+    return F.btrim(_col(c), shared_literal("whitespace", lambda: F.lit(WHITESPACE)))
 
 
 def null_tokens(c: Column | str, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     """Turn a value exactly equal to a null token into null."""
     c = _col(c)
-    return F.when(~c.isin(*tokens), c)
+    key = "tokens:" + "\x1f".join(tokens)
+    listed = shared_literal(key, lambda: F.array(*[F.lit(t) for t in tokens]))
+    return F.when(~F.array_contains(listed, c), c)
 
 
 def clean_label(c: Column | str, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:

@@ -127,14 +127,25 @@ class Lookups:
 
 LOOKUP_TABLES = ("subsector_goals", "sector_goals", "country_codes", "goal_names", "timeline_events")
 
+_GOALS = T.ArrayType(T.IntegerType())
+LOOKUP_SCHEMAS = {
+    "subsector_goals": T.StructType([T.StructField("subsector_code", T.IntegerType()), T.StructField("goals", _GOALS)]),
+    "sector_goals": T.StructType([T.StructField("sector_code", T.IntegerType()), T.StructField("goals", _GOALS)]),
+    "country_codes": T.StructType([T.StructField("country", T.StringType()),
+                                   T.StructField("country_iso3", T.StringType())]),
+    "goal_names": T.StructType([T.StructField("goal_id", T.IntegerType()), T.StructField("goal_name", T.StringType())]),
+    "timeline_events": T.StructType([T.StructField("year", T.IntegerType()), T.StructField("event_label", T.StringType()),
+                                     T.StructField("event_category", T.StringType())]),
+}
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def load_lookups(spark: SparkSession, root: str) -> Lookups:
-    """Read the lookup tables stored as ``<root>/<name>.parquet``."""
-    return Lookups(*(spark.read.parquet(table_path(root, n)) for n in LOOKUP_TABLES))
+    """Read the lookup tables stored as ``<root>/<name>.parquet`` with their declared schemas."""
+    return Lookups(*(spark.read.schema(LOOKUP_SCHEMAS[n]).parquet(table_path(root, n)) for n in LOOKUP_TABLES))
 
 
 def load_dataset(spark: SparkSession, root: str) -> tuple[DataFrame, Lookups]:
