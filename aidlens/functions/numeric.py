@@ -22,12 +22,20 @@ NUMBER_PATTERN = r"^[+-]?[0-9.]+([eE][+-]?[0-9]+)?$"
 MONEY_DECIMAL = "decimal(24,6)"
 
 
+# The same pattern with the whole number as group 1, for regexp_extract.
+_NUMBER_GROUP = "^(" + NUMBER_PATTERN[1:-1] + ")$"
+_MAX_DOUBLE = 1.7976931348623157e308
+
+
 def num(c: Column | str) -> Column:
-    """Parse text to a finite double, or null."""
-    s = strip(c)
-    v = s.try_cast("double")
-    ok = s.rlike(NUMBER_PATTERN) & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
-    return F.when(ok, v)
+    """Parse text to a finite double, or null.
+
+    Text that does not match gives '' from ``regexp_extract`` and so a null
+    cast; the pattern admits no ``nan`` or ``inf``, so only an overflowing
+    exponent can give an infinite value, which the range check removes.
+    """
+    v = F.regexp_extract(strip(c), _NUMBER_GROUP, 1).try_cast("double")
+    return F.when(F.abs(v) <= F.lit(_MAX_DOUBLE), v)
 
 
 def int_code(c: Column | str) -> Column:

@@ -44,21 +44,19 @@ def goals_from_flags(prefix: str = "sdg_goal_", n: int = GOAL_COUNT) -> Column:
 
 
 def duration_years(c: Column | str) -> Column:
-    """Whole years from a free-text duration; the first matching rule wins.
+    """Whole years from a free-text duration.
 
     A ``YYYY-YYYY`` prefix (hyphen or en dash) gives end minus start, null
-    when negative; an ``N year`` prefix gives N; a lone four-digit year gives 1.
+    when negative; an ``N year`` prefix gives N; a lone four-digit year gives
+    1.  The three forms exclude each other, so the first non-null wins.
     """
     s = strip(c)
-    start = F.regexp_extract(s, _RANGE, 1).try_cast("int")
-    end = F.regexp_extract(s, _RANGE, 2).try_cast("int")
-    span = end - start
-    return (
-        F.when(s.rlike(_RANGE), F.when(span >= 0, span))
-        .when(s.rlike(_YEARS), F.regexp_extract(s, _YEARS, 1).try_cast("int"))
-        .when(s.rlike(_LONE_YEAR), F.lit(1))
-        .cast("int")
-    )
+    span = F.regexp_extract(s, _RANGE, 2).try_cast("int") - F.regexp_extract(s, _RANGE, 1).try_cast("int")
+    return F.coalesce(
+        F.when(span >= 0, span),
+        F.regexp_extract(s, _YEARS, 1).try_cast("int"),
+        F.when(s.rlike(_LONE_YEAR), F.lit(1)),
+    ).cast("int")
 
 
 def is_period_aggregate(c: Column | str, label: str = AGGREGATE_YEAR_LABEL) -> Column:

@@ -50,11 +50,15 @@ def strip(c: Column | str) -> Column:
 
 
 def null_tokens(c: Column | str, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
-    """Turn a value exactly equal to a null token into null."""
-    c = _col(c)
+    """Turn a value exactly equal to a null token into null.
+
+    Written so that the input appears once in the expression: cleaning rules
+    nest, and an input repeated at every level would multiply the generated
+    code (and Catalyst inlines it again wherever a filter is pushed down).
+    """
     key = "tokens:" + "\x1f".join(tokens)
     listed = shared_literal(key, lambda: F.array(*[F.lit(t) for t in tokens]))
-    return F.when(~F.array_contains(listed, c), c)
+    return F.try_element_at(F.array_except(F.array(_col(c)), listed), F.lit(1))
 
 
 def clean_label(c: Column | str, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:

@@ -6,6 +6,7 @@ shuffle and stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -86,13 +87,9 @@ def add_commitment_gap(
 
 
 def is_single_country(country: str = "country"):
-    """False for regional, unspecified and multi-country labels."""
-    low = F.lower(F.col(country))
-    hit = None
-    for t in NON_COUNTRY_TERMS:
-        cond = low.contains(t)
-        hit = cond if hit is None else hit | cond
-    return ~hit
+    """False for regional, unspecified and multi-country labels (case-insensitive)."""
+    pattern = "|".join(re.escape(t) for t in NON_COUNTRY_TERMS)
+    return ~F.lower(F.col(country)).rlike(pattern)
 
 
 def time_series_filter() -> F.Column:
