@@ -58,7 +58,11 @@ def null_tokens(c: Column | str, tokens: tuple[str, ...] = NULL_TOKENS) -> Colum
     """
     key = "tokens:" + "\x1f".join(tokens)
     listed = shared_literal(key, lambda: F.array(*[F.lit(t) for t in tokens]))
-    return F.try_element_at(F.array_except(F.array(_col(c)), listed), F.lit(1))
+    if isinstance(c, str):
+        # A plain column may appear twice at no cost; this form compiles to a short scan.
+        col = F.col(c)
+        return F.when(~F.array_contains(listed, col), col)
+    return F.try_element_at(F.array_except(F.array(c), listed), F.lit(1))
 
 
 def clean_label(c: Column | str, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:

@@ -39,12 +39,13 @@ def refresh_index(store: TableStore, all_raw: DataFrame, new_raw: DataFrame, cou
     affected = rows.join(years, rows["year_clean"] == years["_touched"], "left_semi")
     recomputed = adequacy_index(affected, country_codes, ordered=False)
     merged = kept.select(*INDEX_COLUMNS).unionByName(recomputed.select(*INDEX_COLUMNS))
-    store.publish({INDEX_TABLE: merged})
-    return store.read(INDEX_TABLE).orderBy("year_clean", "country", "sector_description")
+    published = store.publish({INDEX_TABLE: merged}, count_rows=False)
+    return store.read(INDEX_TABLE, version=published.version).orderBy("year_clean", "country", "sector_description")
 
 
 def build_index(store: TableStore, raw: DataFrame, country_codes: DataFrame) -> DataFrame:
     """Publish a full index built from ``raw``."""
-    store.publish({INDEX_TABLE: adequacy_index(prepare_for_index(raw), country_codes, ordered=False)})
-    return store.read(INDEX_TABLE)
+    published = store.publish({INDEX_TABLE: adequacy_index(prepare_for_index(raw), country_codes, ordered=False)},
+                              count_rows=False)
+    return store.read(INDEX_TABLE, version=published.version)
 

@@ -54,8 +54,8 @@ class TaggingRun:
 
 def run_tagging(ds: Dataset, store: TableStore) -> TaggingRun:
     """Write the tagged table; coverage and distribution are read from what was written."""
-    store.publish({TAGGED_TABLE: stages.tag(ds.raw, ds.lookups)})
-    tagged = store.read(TAGGED_TABLE)
+    published = store.publish({TAGGED_TABLE: stages.tag(ds.raw, ds.lookups)}, count_rows=False)
+    tagged = store.read(TAGGED_TABLE, version=published.version)
     with_goals = tagged.withColumn("goals", goals_from_flags())
     # Without stated targets the assigned set is the inferred one.
     routed = with_goals.withColumn(
@@ -90,8 +90,8 @@ class CleaningRun:
 
 def run_cleaning(tagged: DataFrame, store: TableStore) -> CleaningRun:
     """Write the first main table from the tagged one, with its reports."""
-    store.publish({MAIN_TABLE: stages.clean(tagged)})
-    main = store.read(MAIN_TABLE)
+    published = store.publish({MAIN_TABLE: stages.clean(tagged)}, count_rows=False)
+    main = store.read(MAIN_TABLE, version=published.version)
     pairs = tagged.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw"),
                                      clean_label(c).alias("clean")) for c in LABEL_COLUMNS])).alias("_p")
@@ -131,11 +131,11 @@ class EnrichmentRun:
 def run_enrichment(cleaned: DataFrame, ds: Dataset, store: TableStore) -> EnrichmentRun:
     """Write the enriched main table (to a new version, never over its input) and the timeline."""
     enriched = stages.enrich(cleaned, ds.lookups).select(*MAIN_COLUMNS)
-    store.publish({MAIN_TABLE: enriched, TIMELINE_TABLE: ds.lookups.timeline_events})
-    main = store.read(MAIN_TABLE)
+    published = store.publish({MAIN_TABLE: enriched, TIMELINE_TABLE: ds.lookups.timeline_events}, count_rows=False)
+    main = store.read(MAIN_TABLE, version=published.version)
     return EnrichmentRun(
         main=main,
-        timeline=store.read(TIMELINE_TABLE),
+        timeline=store.read(TIMELINE_TABLE, version=published.version),
         unmatched=unmatched_countries(main, ds.lookups.country_codes),
         iso=reports.iso_coverage(main),
         thematic=reports.thematic_summary(main),
@@ -159,8 +159,9 @@ def goal_long_table(spark: SparkSession, root: str) -> DataFrame:
     """One row per grant and goal, written in goal, macro-region order."""
     ds = Dataset(spark, root)
     store = default_store(spark, "goal_long_table")
-    store.publish({LONG_TABLE: stages.sorted_goal_long(stages.goal_long(ds.tagged, ds.lookups.goal_names))})
-    return stages.sorted_goal_long(store.read(LONG_TABLE))
+    published = store.publish(
+        {LONG_TABLE: stages.sorted_goal_long(stages.goal_long(ds.tagged, ds.lookups.goal_names))}, count_rows=False)
+    return stages.sorted_goal_long(store.read(LONG_TABLE, version=published.version))
 
 
 GOAL_LONG_TABLE_SQL = f"""{q.WITH_ROUTED},
@@ -185,8 +186,8 @@ def adequacy_index_job(spark: SparkSession, root: str) -> DataFrame:
     """Stage four: the index, written for the dashboard and read back in order."""
     ds = Dataset(spark, root)
     store = default_store(spark, "adequacy_index")
-    store.publish({INDEX_TABLE: index_of(ds.for_index, ds.lookups.country_codes)})
-    index = store.read(INDEX_TABLE)
+    published = store.publish({INDEX_TABLE: index_of(ds.for_index, ds.lookups.country_codes)}, count_rows=False)
+    index = store.read(INDEX_TABLE, version=published.version)
     run = IndexRun(index, index_summary(index), highest_burden(index))
     return run.index.orderBy("year_clean", "country", "sector_description")
 

@@ -67,7 +67,7 @@ def _coerce(df: DataFrame, field: T.StructField, present: dict[str, T.DataType])
     src = F.col(f"`{name}`")
     have = present[name]
     if isinstance(field.dataType, T.StringType):
-        value = src if isinstance(have, T.StringType) else src.cast("string")
+        value = f"`{name}`" if isinstance(have, T.StringType) else src.cast("string")
         return null_tokens(value).alias(name)
     if isinstance(field.dataType, T.DoubleType):
         if isinstance(have, T.StringType):

@@ -34,6 +34,8 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("row_count", T.LongType()),
     ]
 )
+# Reading the commits folder: the folder name supplies ``commit`` as text.
+COMMITS_READ_SCHEMA = T.StructType(COMMIT_SCHEMA.fields + [T.StructField("commit", T.StringType())])
 
 
 @dataclass(frozen=True)
@@ -52,8 +54,12 @@ class TableStore:
         return f"{self.root}/versions/{version}/{table}"
 
     def publish(self, tables: Mapping[str, DataFrame], fmt: str = "parquet",
-                writer_options: Mapping[str, str] | None = None) -> Published:
-        """Write all tables as one new version, then commit it."""
+                writer_options: Mapping[str, str] | None = None, count_rows: bool = True) -> Published:
+        """Write all tables as one new version, then commit it.
+
+        With ``count_rows`` the commit record carries each table's row count,
+        read back from the written files.
+        """
         stamp = f"{time.time_ns():020d}"
         version = f"{stamp}-{uuid.uuid4().hex[:12]}"
         paths, counts = {}, {}
@@ -64,7 +70,7 @@ class TableStore:
                 w = w.option(k, v)
             w.save(path)
             paths[name] = path
-            counts[name] = self._count(path, fmt, df.schema, writer_options)
+            counts[name] = self._count(path, fmt, df.schema, writer_options) if count_rows else None
         record = self.spark.createDataFrame(
             [(version, name, fmt, counts[name]) for name in tables], COMMIT_SCHEMA
         )
@@ -82,22 +88,24 @@ class TableStore:
     def current(self) -> DataFrame | None:
         """The commit record of the newest finished publish (small), or None."""
         try:
-            commits = self.spark.read.parquet(f"{self.root}/commits")
+            commits = self.spark.read.schema(COMMITS_READ_SCHEMA).parquet(f"{self.root}/commits")
         except Exception:
             return None
         latest = commits.agg(F.max("commit").alias("commit"))
         return commits.join(latest, "commit")
 
     def current_version(self) -> str | None:
-        rec = self.current()
-        if rec is None:
+        """The newest committed version (commit folders are named by version)."""
+        try:
+            commits = self.spark.read.schema(COMMITS_READ_SCHEMA).parquet(f"{self.root}/commits")
+        except Exception:
             return None
-        rows = rec.select("version").distinct().collect()
-        return rows[0]["version"] if rows else None
+        return commits.agg(F.max("commit")).collect()[0][0]
 
     def read(self, table: str, schema: T.StructType | None = None, fmt: str = "parquet",
-             reader_options: Mapping[str, str] | None = None) -> DataFrame:
-        version = self.current_version()
+             reader_options: Mapping[str, str] | None = None, version: str | None = None) -> DataFrame:
+        """A table of the newest committed version, or of ``version`` when given."""
+        version = version or self.current_version()
         if version is None:
             raise FileNotFoundError(f"no published version under {self.root}")
         reader = self.spark.read.format(fmt)

@@ -57,7 +57,7 @@ def tag_stream(stream: DataFrame, lookups: Lookups, sink: str, checkpoint: str,
 
 def _publish_snapshots(store: TableStore):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        store.publish({TOTALS_TABLE: batch})
+        store.publish({TOTALS_TABLE: batch}, count_rows=False)
 
     return publish
 
