@@ -156,14 +156,35 @@ def gap_summary(df: DataFrame, gap: str = "commitment_gap") -> DataFrame:
     )
 
 
-def duplicate_rows_report(raw: DataFrame, columns: Sequence[str], row_id: str = "row_id") -> DataFrame:
+def row_fingerprint(columns: Sequence[str]) -> list[F.Column]:
+    """A whole-row fingerprint: two independent hashes (64 + 32 bits) and the null pattern.
+
+    Spark's row hashes skip nulls, so the positions of the nulls are kept as
+    a bit mask beside them; rows that differ only in where a value sits do
+    not share a fingerprint.
+    """
+    cols = [F.col(c) for c in columns]
+    mask = sum((F.when(c.isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(cols)), F.lit(0))
+    return [F.xxhash64(*cols).alias("_fp64"), F.hash(*cols).alias("_fp32"), mask.cast("long").alias("_nulls")]
+
+
+def duplicate_rows_report(raw: DataFrame, columns: Sequence[str], row_id: str = "row_id",
+                          exact: bool = False) -> DataFrame:
     """Exact copies and reused identifiers, without removing anything.
 
-    Rows are first collapsed to distinct variants with their multiplicity
-    (map-side partial aggregation absorbs exact copies), then variants are
-    grouped by identifier.  Neither step gathers a group's rows in one task.
+    Rows are first collapsed to distinct variants per identifier with their
+    multiplicity, then variants are grouped by identifier.  Neither step
+    gathers a group's rows in one task, and map-side partial aggregation
+    absorbs exact copies.
+
+    By default a variant is an identifier plus a 96-bit fingerprint of the
+    whole row, so the shuffle carries a few bytes per row instead of the
+    row itself (descriptions can be tens of kilobytes).  Two different rows
+    would have to share an identifier and both hashes to be taken for copies.
+    ``exact=True`` groups on all columns instead.
     """
-    variants = raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    keys = list(columns) if exact else [row_id, *row_fingerprint(columns)]
+    variants = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     per_id = variants.groupBy(row_id).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_variants"))
     return per_id.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("total_rows"),

@@ -75,3 +75,25 @@ def test_store_publishes_all_or_nothing(spark, scratch_dir):
     assert store.read("x").count() == 3
     store.publish({"x": spark.range(5), "y": spark.range(5)})
     assert store.read("x").count() == 5 and store.read("y").count() == 5
+
+
+def test_fingerprinted_duplicates_equal_exact(spark, sf001, odd_dir):
+    from aidlens.operators.reports import duplicate_rows_report
+    from aidlens.plans.dataset import Dataset
+
+    for root in (sf001, odd_dir):
+        raw = Dataset(spark, root).raw
+        fast = duplicate_rows_report(raw, list(GRANT_COLUMNS)).collect()
+        exact = duplicate_rows_report(raw, list(GRANT_COLUMNS), exact=True).collect()
+        assert fast == exact
+
+
+def test_duplicate_report_on_made_up_rows(spark):
+    from aidlens.operators.reports import duplicate_rows_report
+
+    # Made-up rows: an exact copy, a re-report with a changed amount, nulls in both copies.
+    rows = [("1", "a", 1.0), ("1", "a", 1.0), ("2", None, 2.0), ("2", None, 3.0), ("3", None, None),
+            ("3", None, None), ("4", "b", 4.0)]
+    df = spark.createDataFrame(rows, "row_id string, x string, amount double")
+    r = duplicate_rows_report(df, ["row_id", "x", "amount"]).collect()[0]
+    assert tuple(r) == (7, 5, 2, 3, 6, 1)
