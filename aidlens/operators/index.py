@@ -33,21 +33,30 @@ INDEX_COLUMNS = (
 )
 
 
-def eligible_rows(df: DataFrame) -> DataFrame:
-    """Single-country, single-year rows with country, sector and amount present.
-
-    Expects cleaned labels and the year fields.  Zero and negative amounts stay.
-    """
+def time_series_rows(df: DataFrame) -> DataFrame:
+    """Non-aggregate rows with a clean year, country, sector and amount."""
     return df.where(
         ~F.col("is_nda_aggregate")
         & F.col("year_clean").isNotNull()
         & F.col("country").isNotNull()
         & F.col("sector_description").isNotNull()
         & F.col("usd_disbursements_defl").isNotNull()
-        & is_single_country("country")
     )
 
 
+def single_country_rows(df: DataFrame) -> DataFrame:
+    """Rows whose recipient is one country, not a region, list or unspecified label."""
+    return df.where(is_single_country("country"))
+
+
+def eligible_rows(df: DataFrame) -> DataFrame:
+    """Single-country, single-year rows with country, sector and amount present.
+
+    Expects cleaned labels and the year fields.  Zero and negative amounts stay.
+    """
+    return single_country_rows(time_series_rows(df))
+
+
 def cell_funding(eligible: DataFrame, country_codes: DataFrame, sector: str = "sector_description") -> DataFrame:
     """CS and grant count per (year, country, sector) cell, with the country's code.
 
@@ -77,23 +86,30 @@ def money_to_double(df: DataFrame, cols=("cs_funding", "c_funding", "s_funding",
     return df.withColumns({c: F.col(c).cast("double") for c in cols})
 
 
-def adequacy_scores(cells: DataFrame) -> DataFrame:
-    """Shares, the rounded index and the rounded burden (from the unrounded index)."""
-    cs, c, s, g = (F.col(n) for n in ("cs_funding", "c_funding", "s_funding", "g_funding"))
-    sector_share = F.try_divide(cs, s)
-    total_share = F.try_divide(c, g)
-    fai = F.when((c > 0) & (s > 0) & (g != 0), F.try_divide(sector_share, total_share))
-    burden = F.when(fai > 0, F.lit(1.0) / fai)
+def funding_shares(cells: DataFrame) -> DataFrame:
+    """CS / S and C / G, unrounded; null when the divisor is 0."""
     return cells.withColumns(
         {
-            "country_sector_share": sector_share,
-            "country_total_share": total_share,
-            "fai_score": round4(fai),
-            "burden_score": round4(burden),
+            "country_sector_share": F.try_divide(F.col("cs_funding"), F.col("s_funding")),
+            "country_total_share": F.try_divide(F.col("c_funding"), F.col("g_funding")),
         }
     )
 
 
+def adequacy_scores(cells: DataFrame) -> DataFrame:
+    """Shares, the rounded index and the rounded burden (from the unrounded index).
+
+    The index exists when C > 0, S > 0 and G is not 0; the burden when the
+    index is positive.
+    """
+    shared = funding_shares(cells)
+    c, s, g = (F.col(n) for n in ("c_funding", "s_funding", "g_funding"))
+    fai = F.when((c > 0) & (s > 0) & (g != 0),
+                 F.try_divide(F.col("country_sector_share"), F.col("country_total_share")))
+    burden = F.when(fai > 0, F.lit(1.0) / fai)
+    return shared.withColumns({"fai_score": round4(fai), "burden_score": round4(burden)})
+
+
 def adequacy_index(
     grants_clean: DataFrame, country_codes: DataFrame, sector: str = "sector_description", ordered: bool = True
 ) -> DataFrame:
@@ -132,6 +148,7 @@ def highest_burden(index: DataFrame, n: int = 1, sector: str = "sector_descripti
 
 
 __all__ = [
-    "INDEX_COLUMNS", "MONEY_DECIMAL", "adequacy_index", "adequacy_scores", "cell_funding",
-    "eligible_rows", "highest_burden", "index_summary", "money_to_double", "with_marginal_totals",
+    "INDEX_COLUMNS", "MONEY_DECIMAL", "adequacy_index", "adequacy_scores", "cell_funding", "eligible_rows",
+    "funding_shares", "highest_burden", "index_summary", "money_to_double", "single_country_rows",
+    "time_series_rows", "with_marginal_totals",
 ]

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aidlens.functions.numeric import num
+from aidlens.functions.text import NULL_TOKENS, null_tokens
+
 # Stands in for a quoted empty field while reading (the NUL character).
 EMPTY_MARKER = "\u0000"
 
@@ -43,3 +46,27 @@ def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> Da
         if isinstance(f.dataType, T.StringType)
     }
     return raw.withColumns(fixes) if fixes else raw
+
+
+def read_extract(spark: SparkSession, path: str, schema: T.StructType,
+                 tokens: tuple[str, ...] | None = None) -> DataFrame:
+    """Read any headed CSV extract with a declared schema; null-token text becomes null.
+
+    Numbers and booleans are read as text and converted by rule, so a junk
+    cell becomes null instead of failing the read.
+    """
+    tokens = NULL_TOKENS if tokens is None else tokens
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    raw = spark.read.schema(text).options(**CSV_OPTIONS).csv(path)
+    cols = []
+    for f in schema.fields:
+        value = null_tokens(f.name, tokens)
+        if isinstance(f.dataType, T.StringType):
+            cols.append(value.alias(f.name))
+        elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            cols.append(num(value).cast(f.dataType).alias(f.name))
+        elif isinstance(f.dataType, T.TimestampType):
+            cols.append(F.try_to_timestamp(value).alias(f.name))
+        else:
+            cols.append(value.try_cast(f.dataType).alias(f.name))
+    return raw.select(*cols)

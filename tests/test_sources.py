@@ -97,3 +97,16 @@ def test_duplicate_report_on_made_up_rows(spark):
     df = spark.createDataFrame(rows, "row_id string, x string, amount double")
     r = duplicate_rows_report(df, ["row_id", "x", "amount"]).collect()[0]
     assert tuple(r) == (7, 5, 2, 3, 6, 1)
+
+
+def test_read_extract_nulls_tokens_and_junk(spark, scratch_dir):
+    from aidlens.sources.extracts import read_extract
+
+    path = os.path.join(scratch_dir, "stage.csv")
+    # Made-up stage output with null-like cells and a junk number.
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("label,amount,flag\nHealth,1.5,true\nNA,abc,\n,\"2,5\",false\n")
+    schema = T.StructType([T.StructField("label", T.StringType()), T.StructField("amount", T.DoubleType()),
+                           T.StructField("flag", T.BooleanType())])
+    rows = sorted(read_extract(spark, path, schema).collect(), key=repr)
+    assert [tuple(r) for r in rows] == sorted([("Health", 1.5, True), (None, None, None), (None, None, False)], key=repr)
