@@ -71,7 +71,14 @@ def cell_funding(eligible: DataFrame, country_codes: DataFrame, sector: str = "s
 
 
 def with_marginal_totals(cells: DataFrame, sector: str = "sector_description") -> DataFrame:
-    """Attach C, S and G of the same year to every cell (null-code cells included)."""
+    """Attach C, S and G of the same year to every cell (null-code cells included).
+
+    The three windows are clustered on the year, so one hash exchange of the
+    cells serves all of them and the grants are scanned once.  A window
+    partition holds one year's cells: at most countries x sectors rows,
+    however many grants there are.  (Computing G as a separate aggregate and
+    joining it back makes Spark aggregate, and scan, the grants twice.)
+    """
     by_year = Window.partitionBy("year_clean")
     return cells.withColumns(
         {
