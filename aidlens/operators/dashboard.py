@@ -94,23 +94,24 @@ def country_goal_funding(main: DataFrame) -> DataFrame:
     return explode_goals(rows).groupBy("country_iso3", "sdg_goal").agg(*funding_aggs())
 
 
+def previous_year_value(value: str, partition: list[str], year: str = "year_clean") -> F.Column:
+    """``value`` of the same partition in year - 1, or null when that year has no row.
+
+    A lag over the partition ordered by year, kept only when the previous
+    row is exactly one year earlier; no self-join, so the input is read once.
+    """
+    w = Window.partitionBy(*partition).orderBy(year)
+    return F.when(F.lag(year).over(w) == F.col(year) - 1, F.lag(value).over(w))
+
+
 def sector_year_growth(main: DataFrame) -> DataFrame:
     """Funding per sector and year against the same sector's previous year."""
     cur = main.where(time_series_filter()).groupBy("sector_description", "year_clean").agg(
         money_sum("usd_disbursements_defl").alias("funding")
     )
-    prev = cur.select(
-        F.col("sector_description").alias("_p_sector"),
-        (F.col("year_clean") + 1).alias("_p_next"),
-        F.col("funding").alias("prev_funding"),
-    )
-    joined = cur.join(
-        prev,
-        F.col("sector_description").eqNullSafe(F.col("_p_sector")) & (F.col("year_clean") == F.col("_p_next")),
-        "left",
-    )
+    with_prev = cur.withColumn("prev_funding", previous_year_value("funding", ["sector_description"]))
     growth = F.when(F.col("prev_funding") != 0, (F.col("funding") - F.col("prev_funding")) / F.col("prev_funding"))
-    return joined.select("sector_description", "year_clean", "funding", "prev_funding", growth.alias("growth"))
+    return with_prev.select("sector_description", "year_clean", "funding", "prev_funding", growth.alias("growth"))
 
 
 def unmapped_funding(main: DataFrame, country_codes: DataFrame) -> DataFrame:

@@ -63,20 +63,27 @@ def donor_flows(main: DataFrame) -> DataFrame:
     return rows.groupBy(DONOR, "Donor_country", "country").agg(*funding_aggs())
 
 
+# Goal number standing for "all of the donor's rows" in the alignment pass.
+_ALL_ROWS = 0
+
+
 def donor_goal_alignment(main: DataFrame) -> DataFrame:
     """Funding per donor and goal, as a share of the donor's whole funding.
 
-    The donor totals include untagged grants, so they come from a separate
-    aggregate of all the donor's rows; both sides are aggregated before they
-    are joined.
+    The donor totals include untagged grants.  Each row is exploded to its
+    goals plus one extra entry for the total, so totals and goal cells come
+    out of the same aggregation in one pass; a window over the aggregated
+    cells of each donor then puts the total beside every goal.
     """
-    rows = main.where(F.col(DONOR).isNotNull())
-    totals = rows.groupBy(F.col(DONOR).alias("_donor")).agg(F.sum(money("usd_disbursements_defl")).alias("_total"))
-    cells = explode_goals(rows.select(DONOR, "goals", "usd_disbursements_defl")).groupBy(DONOR, "sdg_goal").agg(
+    rows = main.where(F.col(DONOR).isNotNull()).select(
+        DONOR, F.explode(F.concat("goals", F.array(F.lit(_ALL_ROWS)))).alias("sdg_goal"), "usd_disbursements_defl"
+    )
+    cells = rows.groupBy(DONOR, "sdg_goal").agg(
         F.sum(money("usd_disbursements_defl")).alias("_exact"), F.count(F.lit(1)).alias("grants")
     )
-    joined = cells.join(totals, F.col(DONOR) == F.col("_donor"), "left")
-    return joined.select(
+    total = F.max(F.when(F.col("sdg_goal") == _ALL_ROWS, F.col("_exact"))).over(Window.partitionBy(DONOR))
+    out = cells.withColumn("_total", total).where(F.col("sdg_goal") != _ALL_ROWS)
+    return out.select(
         DONOR,
         "sdg_goal",
         F.col("_exact").cast("double").alias("funding"),

@@ -7,9 +7,12 @@ keeps the goals stated by at least ``threshold`` of the training grants
 carrying that value.  A grant is tagged from its most specific feature value
 seen in at least ``min_support`` training grants.
 
-Training is three group-bys over the exploded labelled grants; the model is
-three small tables (one row per feature value) that are joined to the grants
-to tag.  Nothing is random, so the same input gives the same model.
+Training is one pass: every labelled grant is exploded to (feature, value,
+goal) entries plus one support entry per feature, and a single aggregation
+counts them.  The model, one small row per feature value, is then
+checkpointed (materialised in the cluster's checkpoint folder) and joined
+to the grants to tag.  Nothing is random, so the same input gives the same
+model.
 """
 
 from __future__ import annotations
@@ -36,9 +39,15 @@ def add_features(df: DataFrame) -> DataFrame:
     )
 
 
+# Goal number standing for "the grant itself" when counting a value's support.
+_SUPPORT = 0
+
+
 @dataclass(frozen=True)
 class GoalModel:
-    tables: dict[str, DataFrame]
+    """Per feature value: training support and the goals kept for it."""
+
+    table: DataFrame  # feature, value, support, goals
     min_support: int
 
     def predict(self, df: DataFrame, out: str = "predicted_goals") -> DataFrame:
@@ -46,7 +55,7 @@ class GoalModel:
         rows = add_features(df)
         choice = None
         for feat in FEATURES:
-            t = self.tables[feat].select(
+            t = self.table.where(F.col("feature") == feat).select(
                 F.col("value").alias(f"_{feat}_v"), F.col("support").alias(f"_{feat}_n"),
                 F.col("goals").alias(f"_{feat}_g"),
             )
@@ -61,18 +70,22 @@ class GoalModel:
 def train(labelled: DataFrame, goals: str = "parsed_goals", threshold: float = 0.4,
           min_support: int = 2) -> GoalModel:
     """Learn per-feature goal sets from rows with a non-empty goal column."""
-    rows = add_features(labelled).select(*FEATURES, goals)
-    tables = {}
-    for feat in FEATURES:
-        base = rows.where(F.col(feat).isNotNull()).select(F.col(feat).alias("value"), goals)
-        support = base.groupBy("value").agg(F.count(F.lit(1)).alias("support"))
-        per_goal = base.select("value", F.explode(goals).alias("goal")).groupBy("value", "goal").agg(
-            F.count(F.lit(1)).alias("hits"))
-        kept = per_goal.join(support, "value").where(F.col("hits") >= F.col("support") * threshold)
-        sets = kept.groupBy("value").agg(F.array_sort(F.collect_list("goal")).alias("goals"))
-        tables[feat] = support.join(sets, "value", "left").select(
-            "value", "support", F.coalesce("goals", F.array().cast("array<int>")).alias("goals"))
-    return GoalModel(tables, min_support)
+    entries = add_features(labelled).select(
+        F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in FEATURES])).alias("_f"),
+        F.explode(F.concat(F.col(goals), F.array(F.lit(_SUPPORT)))).alias("goal"),
+    ).select("_f.feature", "_f.value", "goal").where(F.col("value").isNotNull())
+    counts = entries.groupBy("feature", "value", "goal").agg(F.count(F.lit(1)).alias("hits"))
+    per_value = counts.groupBy("feature", "value").agg(
+        F.max(F.when(F.col("goal") == _SUPPORT, F.col("hits"))).alias("support"),
+        F.collect_list(F.when(F.col("goal") != _SUPPORT, F.struct("goal", "hits"))).alias("_cand"),
+    )
+    table = per_value.select(
+        "feature", "value", "support",
+        F.array_sort(F.transform(
+            F.filter("_cand", lambda c: c["hits"] >= F.col("support") * threshold), lambda c: c["goal"]
+        )).alias("goals"),
+    )
+    return GoalModel(table.checkpoint(), min_support)
 
 
 def micro_f1(df: DataFrame, predicted: str, gold: str) -> F.Column:

@@ -109,21 +109,14 @@ GOAL_ADEQUACY_INDEX_SQL = (
 
 def adequacy_trend(spark: SparkSession, root: str) -> DataFrame:
     """Each cell's index against the same country and sector a year earlier."""
+    from aidlens.operators.dashboard import previous_year_value
+
     ds = Dataset(spark, root)
     index = idx.adequacy_index(ds.for_index, ds.lookups.country_codes, ordered=False).select(
         "year_clean", "country", "sector_description", "fai_score")
-    prev = index.select(
-        F.col("country").alias("_p_country"), F.col("sector_description").alias("_p_sector"),
-        (F.col("year_clean") + 1).alias("_p_next"), F.col("fai_score").alias("prev_fai"),
-    )
-    joined = index.join(
-        prev,
-        (F.col("country") == F.col("_p_country")) & (F.col("sector_description") == F.col("_p_sector"))
-        & (F.col("year_clean") == F.col("_p_next")),
-        "left",
-    )
-    return joined.select("year_clean", "country", "sector_description", "fai_score", "prev_fai",
-                         (F.col("fai_score") - F.col("prev_fai")).alias("fai_change"))
+    with_prev = index.withColumn("prev_fai", previous_year_value("fai_score", ["country", "sector_description"]))
+    return with_prev.select("year_clean", "country", "sector_description", "fai_score", "prev_fai",
+                            (F.col("fai_score") - F.col("prev_fai")).alias("fai_change"))
 
 
 ADEQUACY_TREND_SQL = f"""{q.WITH_INDEX}
