@@ -18,18 +18,23 @@ _YEARS = rf"^([0-9]+){WS_CLASS}*(?i:year)"
 _LONE_YEAR = r"^[0-9]{4}$"
 
 
+# A ';'-separated token that is a plain number, padding allowed; group 1 is the number.
+_GOAL_TOKEN = rf"(?:^|;){WS_CLASS}*([+-]?[0-9.]+(?:[eE][+-]?[0-9]+)?){WS_CLASS}*(?=;|$)"
+
+
 def parse_goal_targets(c: Column | str) -> Column:
     """Goal numbers stated in ';'-separated targets, as a sorted distinct array.
 
     Each token must be a plain number; its floor is kept when it lies in
     [1, 18).  Lettered targets such as ``3.b`` and junk are skipped.  Null or
-    blank text gives an empty array.
+    blank text gives an empty array.  One regular expression picks the
+    well-formed tokens and a single array cast converts them; malformed
+    numbers such as ``1.2.3`` cast to null and drop out with the range test.
     """
-    tokens = F.split(F.coalesce(_col(c), F.lit("")), ";", -1)
-    values = F.transform(tokens, num)
+    tokens = F.regexp_extract_all(F.coalesce(_col(c), F.lit("")), F.lit(_GOAL_TOKEN), 1)
+    values = tokens.try_cast("array<double>")
     kept = F.filter(values, lambda v: (v >= F.lit(1.0)) & (v < F.lit(18.0)))
-    goals = F.transform(kept, lambda v: F.floor(v).cast("int"))
-    return F.array_sort(F.array_distinct(goals))
+    return F.array_sort(F.array_distinct(F.transform(kept, lambda v: F.floor(v).cast("int"))))
 
 
 def goal_flag(goals: Column | str, goal: int) -> Column:
