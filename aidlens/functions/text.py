@@ -65,6 +65,16 @@ def null_tokens(c: Column | str, tokens: tuple[str, ...] = NULL_TOKENS) -> Colum
     return F.try_element_at(F.array_except(F.array(c), listed), F.lit(1))
 
 
+def null_tokens_sql(name: str, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
+    """:func:`null_tokens` for a plain column, as one SQL expression.
+
+    Equivalent to the Column form; built in a single call because loading
+    applies it to every text column of a wide table.
+    """
+    listed = ", ".join("'" + t.replace("'", "''") + "'" for t in tokens)
+    return F.expr(f"CASE WHEN `{name}` IN ({listed}) THEN NULL ELSE `{name}` END")
+
+
 def clean_label(c: Column | str, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     """Strip white space, then null an empty or null-like result."""
     return null_tokens(strip(c), tokens)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aidlens.functions.numeric import int_code
-from aidlens.functions.parsing import GOAL_COUNT, goal_flag, parse_goal_targets
+from aidlens.functions.parsing import GOAL_COUNT, parse_goal_targets
 from aidlens.functions.text import is_blank
 
 GOAL_FLAGS = tuple(f"sdg_goal_{i}" for i in range(1, GOAL_COUNT + 1))
@@ -96,7 +96,9 @@ def add_assigned_goals(
 
 def add_goal_flags(df: DataFrame, goals: str = "goals", n: int = GOAL_COUNT) -> DataFrame:
     """Append ``sdg_goal_1`` .. ``sdg_goal_n`` as 0/1 integers."""
-    return df.withColumns({f"sdg_goal_{i}": goal_flag(goals, i) for i in range(1, n + 1)})
+    return df.withColumns(
+        {f"sdg_goal_{i}": F.expr(f"CAST(array_contains(`{goals}`, {i}) AS INT)") for i in range(1, n + 1)}
+    )
 
 
 def explode_goals(df: DataFrame, goals: str = "goals", out: str = "sdg_goal") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aidlens.functions.numeric import num
-from aidlens.functions.text import NULL_TOKENS, null_tokens
+from aidlens.functions.text import NULL_TOKENS, null_tokens, null_tokens_sql
 
 MARKERS = (
     "gender_marker",
@@ -67,8 +67,9 @@ def _coerce(df: DataFrame, field: T.StructField, present: dict[str, T.DataType])
     src = F.col(f"`{name}`")
     have = present[name]
     if isinstance(field.dataType, T.StringType):
-        value = f"`{name}`" if isinstance(have, T.StringType) else src.cast("string")
-        return null_tokens(value).alias(name)
+        if isinstance(have, T.StringType):
+            return null_tokens_sql(name).alias(name)
+        return null_tokens(src.cast("string")).alias(name)
     if isinstance(field.dataType, T.DoubleType):
         if isinstance(have, T.StringType):
             return num(null_tokens(src)).alias(name)
