@@ -117,7 +117,7 @@ def load_grants(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
 
 @dataclass(frozen=True)
 class Lookups:
-    """The five small reference tables used by the jobs."""
+    """The five small lookup tables used by the jobs."""
 
     subsector_goals: DataFrame
     sector_goals: DataFrame
