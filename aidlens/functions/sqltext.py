@@ -170,32 +170,35 @@ ELIGIBLE = eligible_sql()
 WITH_ELIGIBLE = WITH_LOADED + ", " + ELIGIBLE
 
 
-def index_sql(source: str, sector: str) -> str:
+def index_sql(source: str, sector: str, place: str = "country", coded: bool = True) -> str:
     """CTE text computing the index from a CTE ``source`` with year_clean, country, <sector>, amount.
 
     Written with group-bys and joins, independent of the window plan.
     """
+    code_join = "LEFT JOIN cc2 ON cc2.cc_name = cells.country" if coded else ""
+    code_col = "cc2.country_iso3, " if coded else ""
+    code_filter = "WHERE country_iso3 IS NOT NULL" if coded else ""
+    code_out = "country_iso3, " if coded else ""
     return (
-        f"cells AS (SELECT year_clean, country, {sector}, sum(CAST(usd_disbursements_defl AS DECIMAL(24,6))) AS cs, "
+        f"cells AS (SELECT year_clean, {place}, {sector}, sum(CAST(usd_disbursements_defl AS DECIMAL(24,6))) AS cs, "
         f"CAST(count(*) AS BIGINT) AS grant_count FROM {source} GROUP BY ALL), "
-        "ct AS (SELECT year_clean, country, sum(cs) AS c FROM cells GROUP BY ALL), "
+        f"ct AS (SELECT year_clean, {place}, sum(cs) AS c FROM cells GROUP BY ALL), "
         f"st AS (SELECT year_clean, {sector}, sum(cs) AS s FROM cells GROUP BY ALL), "
         "gt AS (SELECT year_clean, sum(cs) AS g FROM cells GROUP BY ALL), "
-        f"cc2 AS (SELECT country AS cc_name, min(country_iso3) AS country_iso3 FROM country_codes GROUP BY country), "
-        f"marg AS (SELECT cells.year_clean, cells.country, cc2.country_iso3, cells.{sector}, "
+        "cc2 AS (SELECT country AS cc_name, min(country_iso3) AS country_iso3 FROM country_codes GROUP BY country), "
+        f"marg AS (SELECT cells.year_clean, cells.{place}, {code_col}cells.{sector}, "
         "CAST(cs AS DOUBLE) AS cs_funding, CAST(c AS DOUBLE) AS c_funding, CAST(s AS DOUBLE) AS s_funding, "
         "CAST(g AS DOUBLE) AS g_funding, grant_count FROM cells "
-        "JOIN ct USING (year_clean, country) "
-        f"JOIN st USING (year_clean, {sector}) JOIN gt USING (year_clean) "
-        "LEFT JOIN cc2 ON cc2.cc_name = cells.country), "
+        f"JOIN ct USING (year_clean, {place}) "
+        f"JOIN st USING (year_clean, {sector}) JOIN gt USING (year_clean) {code_join}), "
         "shares AS (SELECT *, cs_funding / nullif(s_funding, 0) AS country_sector_share, "
         "c_funding / nullif(g_funding, 0) AS country_total_share FROM marg), "
         "fai AS (SELECT *, CASE WHEN c_funding > 0 AND s_funding > 0 AND g_funding <> 0 "
         "THEN country_sector_share / nullif(country_total_share, 0) END AS fai_raw FROM shares), "
-        f"idx AS (SELECT year_clean, country, country_iso3, {sector}, cs_funding, c_funding, s_funding, g_funding, "
+        f"idx AS (SELECT year_clean, {place}, {code_out}{sector}, cs_funding, c_funding, s_funding, g_funding, "
         f"country_sector_share, country_total_share, {round4('fai_raw')} AS fai_score, "
         f"{round4('CASE WHEN fai_raw > 0 THEN 1.0 / fai_raw END')} AS burden_score, grant_count "
-        "FROM fai WHERE country_iso3 IS NOT NULL)"
+        f"FROM fai {code_filter})"
     )
 
 

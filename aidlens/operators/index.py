@@ -70,7 +70,7 @@ def cell_funding(eligible: DataFrame, country_codes: DataFrame, sector: str = "s
     return add_country_iso3(cells, country_codes)
 
 
-def with_marginal_totals(cells: DataFrame, sector: str = "sector_description") -> DataFrame:
+def with_marginal_totals(cells: DataFrame, sector: str = "sector_description", place: str = "country") -> DataFrame:
     """Attach C, S and G of the same year to every cell (null-code cells included).
 
     The three windows are clustered on the year, so one hash exchange of the
@@ -82,7 +82,7 @@ def with_marginal_totals(cells: DataFrame, sector: str = "sector_description") -
     by_year = Window.partitionBy("year_clean")
     return cells.withColumns(
         {
-            "c_funding": F.sum("cs_funding").over(Window.partitionBy("year_clean", "country")),
+            "c_funding": F.sum("cs_funding").over(Window.partitionBy("year_clean", place)),
             "s_funding": F.sum("cs_funding").over(Window.partitionBy("year_clean", sector)),
             "g_funding": F.sum("cs_funding").over(by_year),
         }
@@ -132,6 +132,38 @@ def adequacy_index(
     return out.orderBy("year_clean", "country", sector) if ordered else out
 
 
+REGIONAL_COLUMNS = (
+    "year_clean", "region_macro", "sector_description", "cs_funding", "c_funding", "s_funding", "g_funding",
+    "country_sector_share", "country_total_share", "fai_score", "burden_score", "grant_count",
+)
+
+
+def regional_rows(df: DataFrame) -> DataFrame:
+    """Non-aggregate rows with a clean year, macro-region, sector and amount.
+
+    Regional and multi-country grants count here: they lie within one
+    macro-region even when they name no single country.
+    """
+    return df.where(
+        ~F.col("is_nda_aggregate")
+        & F.col("year_clean").isNotNull()
+        & F.col("region_macro").isNotNull()
+        & F.col("sector_description").isNotNull()
+        & F.col("usd_disbursements_defl").isNotNull()
+    )
+
+
+def regional_adequacy_index(grants_clean: DataFrame, ordered: bool = True) -> DataFrame:
+    """The index with macro-regions in place of countries (C is the region's total)."""
+    cells = regional_rows(grants_clean).groupBy("year_clean", "region_macro", "sector_description").agg(
+        F.sum(money("usd_disbursements_defl")).alias("cs_funding"),
+        F.count(F.lit(1)).alias("grant_count"),
+    )
+    scored = adequacy_scores(money_to_double(with_marginal_totals(cells, place="region_macro")))
+    out = scored.select(*REGIONAL_COLUMNS)
+    return out.orderBy("year_clean", "region_macro", "sector_description") if ordered else out
+
+
 def index_summary(index: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Cells, null scores, under-served (<= threshold), over-served (> 1), exact median."""
     fai = F.col("fai_score")

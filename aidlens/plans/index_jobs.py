@@ -157,3 +157,21 @@ UNDERSERVED_SECTORS_BY_COUNTRY_SQL = f"""{q.WITH_INDEX}
 SELECT year_clean, country, min(country_iso3) AS country_iso3, CAST(count(*) AS BIGINT) AS sector_count,
   list_sort(list_distinct(list(sector_description))) AS sectors
 FROM idx WHERE fai_score <= 0.5 GROUP BY year_clean, country"""
+
+
+def regional_adequacy_index(spark: SparkSession, root: str) -> DataFrame:
+    """Which macro-regions are under-funded in which sectors each year."""
+    ds = Dataset(spark, root)
+    rows = clean_labels(add_year_fields(ds.raw.select(
+        "year", "region_macro", "sector_description", "usd_disbursements_defl")), ("region_macro", "sector_description"))
+    return idx.regional_adequacy_index(rows)
+
+
+REGIONAL_ADEQUACY_INDEX_SQL = (
+    q.WITH_LOADED + ", reg AS (SELECT yc AS year_clean, rm AS region_macro, sd AS sector_description, "
+    "usd_disbursements_defl FROM (SELECT *, " + q.year_clean("year") + " AS yc, " + q.clean("region_macro")
+    + " AS rm, " + q.clean("sector_description") + " AS sd, " + q.is_aggregate("year") + " AS agg FROM loaded) "
+    "WHERE NOT agg AND yc IS NOT NULL AND rm IS NOT NULL AND sd IS NOT NULL AND usd_disbursements_defl IS NOT NULL), "
+    + q.index_sql("reg", "sector_description", place="region_macro", coded=False)
+    + "\nSELECT * FROM idx ORDER BY year_clean, region_macro, sector_description"
+)

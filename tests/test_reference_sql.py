@@ -76,9 +76,11 @@ CASES = {
     "adequacy_trend": (ix.adequacy_trend, ix.ADEQUACY_TREND_SQL),
     "burden_rank_in_sector": (ix.burden_rank_in_sector, ix.BURDEN_RANK_IN_SECTOR_SQL),
     "underserved_sectors_by_country": (ix.underserved_sectors_by_country, ix.UNDERSERVED_SECTORS_BY_COUNTRY_SQL),
+    "regional_adequacy_index": (ix.regional_adequacy_index, ix.REGIONAL_ADEQUACY_INDEX_SQL),
 }
 
-ORDERED = {"adequacy_index", "adequacy_index_published", "unmatched_countries", "duration_histogram"}
+ORDERED = {"adequacy_index", "adequacy_index_published", "unmatched_countries", "duration_histogram",
+           "regional_adequacy_index"}
 
 
 @pytest.fixture(scope="module")
