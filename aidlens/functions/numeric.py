@@ -22,19 +22,22 @@ NUMBER_PATTERN = r"^[+-]?[0-9.]+([eE][+-]?[0-9]+)?$"
 MONEY_DECIMAL = "decimal(24,6)"
 
 
-# The same pattern with the whole number as group 1, for regexp_extract.
-_NUMBER_GROUP = "^(" + NUMBER_PATTERN[1:-1] + ")$"
 _MAX_DOUBLE = 1.7976931348623157e308
 
 
 def num(c: Column | str) -> Column:
     """Parse text to a finite double, or null.
 
-    Text that does not match gives '' from ``regexp_extract`` and so a null
-    cast; the pattern admits no ``nan`` or ``inf``, so only an overflowing
-    exponent can give an infinite value, which the range check removes.
+    Equivalent to a full match of :data:`NUMBER_PATTERN` followed by a cast,
+    but cheaper per row: text made only of digits, dots, ``e``/``E`` and
+    signs is cast (the cast rejects malformed ones such as ``1.2.3``), so
+    suffixed, hexadecimal, ``nan``/``inf`` and other forms that Spark's cast
+    would accept never reach it.  Only an overflowing exponent can give an
+    infinite value, which the range check removes.
     """
-    v = F.regexp_extract(strip(c), _NUMBER_GROUP, 1).try_cast("double")
+    s = strip(c)
+    plain = (F.translate(s, "0123456789.eE+-", "") == F.lit("")) & (s != F.lit(""))
+    v = F.when(plain, s).try_cast("double")
     return F.when(F.abs(v) <= F.lit(_MAX_DOUBLE), v)
 
 

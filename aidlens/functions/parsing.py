@@ -13,8 +13,8 @@ GOAL_COUNT = 17
 # Year label under which multi-year totals are reported.
 AGGREGATE_YEAR_LABEL = "2020-2023"
 
-_RANGE = rf"^([0-9]{{4}}){WS_CLASS}*[-–]{WS_CLASS}*([0-9]{{4}})"
-_YEARS = rf"^([0-9]+){WS_CLASS}*(?i:year)"
+_RANGE = rf"^[0-9]{{4}}{WS_CLASS}*[-–]{WS_CLASS}*[0-9]{{4}}"
+_YEARS = rf"^[0-9]+{WS_CLASS}*(?i:year)"
 _LONE_YEAR = r"^[0-9]{4}$"
 
 
@@ -56,10 +56,13 @@ def duration_years(c: Column | str) -> Column:
     1.  The three forms exclude each other, so the first non-null wins.
     """
     s = strip(c)
-    span = F.regexp_extract(s, _RANGE, 2).try_cast("int") - F.regexp_extract(s, _RANGE, 1).try_cast("int")
+    # regexp_substr gives null when a form does not match, so casts only see digits.
+    rng = F.regexp_substr(s, F.lit(_RANGE))
+    span = F.right(rng, F.lit(4)).cast("int") - F.left(rng, F.lit(4)).cast("int")
+    years = F.regexp_substr(F.regexp_substr(s, F.lit(_YEARS)), F.lit("^[0-9]+"))
     return F.coalesce(
         F.when(span >= 0, span),
-        F.regexp_extract(s, _YEARS, 1).try_cast("int"),
+        years.try_cast("int"),
         F.when(s.rlike(_LONE_YEAR), F.lit(1)),
     ).cast("int")
 
@@ -70,6 +73,10 @@ def is_period_aggregate(c: Column | str, label: str = AGGREGATE_YEAR_LABEL) -> C
 
 
 def clean_year(c: Column | str) -> Column:
-    """Integer year for text holding a finite whole number, else null."""
+    """Integer year for text holding a finite whole number, else null.
+
+    Plain integer text (nearly every row) is cast directly; anything else
+    goes through the lenient number rule and must be whole.
+    """
     v = num(c)
-    return F.when(v == F.floor(v), v).try_cast("int")
+    return F.coalesce(strip(c).try_cast("int"), F.when(v == F.floor(v), v).try_cast("int"))

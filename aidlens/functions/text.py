@@ -21,8 +21,24 @@ WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 # Cell values that mean "missing" in delivered extracts, compared exactly.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "<NA>", "#N/A")
 
-# Java regex character class matching any of WHITESPACE.
-WS_CLASS = "[" + "".join(f"\\u{ord(ch):04x}" for ch in WHITESPACE) + "]"
+
+
+def _ranges(chars: str) -> list[tuple[int, int]]:
+    points = sorted(map(ord, chars))
+    out: list[tuple[int, int]] = []
+    for p in points:
+        if out and p == out[-1][1] + 1:
+            out[-1] = (out[-1][0], p)
+        else:
+            out.append((p, p))
+    return out
+
+
+# Java regex character class matching any of WHITESPACE, written as ranges
+# (a short class is tested faster than one alternative per character).
+WS_CLASS = "[" + "".join(
+    f"\\u{a:04x}" if a == b else f"\\u{a:04x}-\\u{b:04x}" for a, b in _ranges(WHITESPACE)
+) + "]"
 
 
 _SHARED: dict[tuple[int, str], Column] = {}
@@ -58,11 +74,15 @@ def null_tokens(c: Column | str, tokens: tuple[str, ...] = NULL_TOKENS) -> Colum
     """
     key = "tokens:" + "\x1f".join(tokens)
     listed = shared_literal(key, lambda: F.array(*[F.lit(t) for t in tokens]))
+    longest = max((len(t.encode()) for t in tokens), default=0)
     if isinstance(c, str):
         # A plain column may appear twice at no cost; this form compiles to a short scan.
         col = F.col(c)
-        return F.when(~F.array_contains(listed, col), col)
-    return F.try_element_at(F.array_except(F.array(c), listed), F.lit(1))
+        return F.when((F.octet_length(col) > longest) | ~F.array_contains(listed, col), col)
+    # Values longer than every token skip the set test; the rest go through a
+    # form in which the input appears once.
+    return F.when(F.octet_length(c) > longest, c).otherwise(
+        F.try_element_at(F.array_except(F.array(c), listed), F.lit(1)))
 
 
 def null_tokens_sql(name: str, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
@@ -72,7 +92,9 @@ def null_tokens_sql(name: str, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     applies it to every text column of a wide table.
     """
     listed = ", ".join("'" + t.replace("'", "''") + "'" for t in tokens)
-    return F.expr(f"CASE WHEN `{name}` IN ({listed}) THEN NULL ELSE `{name}` END")
+    longest = max((len(t.encode()) for t in tokens), default=0)
+    return F.expr(
+        f"CASE WHEN octet_length(`{name}`) <= {longest} AND `{name}` IN ({listed}) THEN NULL ELSE `{name}` END")
 
 
 def clean_label(c: Column | str, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
