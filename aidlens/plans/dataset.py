@@ -22,8 +22,19 @@ class Dataset:
 
     @cached_property
     def raw(self) -> DataFrame:
-        """Grants as loaded (declared schema, null tokens nulled)."""
-        return load_grants(self.spark, table_path(self.root, "grants"), self.grants_format)
+        """Grants as loaded (declared schema, null tokens nulled).
+
+        A small input can come as fewer splits than the cluster has cores
+        (a file of one row group is one task however many rows it holds);
+        its rows are then spread round-robin over the default parallelism so
+        the per-row work uses every core.  A large input has far more splits
+        than cores and is left as it is, with no extra shuffle.
+        """
+        grants = load_grants(self.spark, table_path(self.root, "grants"), self.grants_format)
+        cores = self.spark.sparkContext.defaultParallelism
+        if grants.rdd.getNumPartitions() < cores:
+            grants = grants.repartition(cores)
+        return grants
 
     @cached_property
     def lookups(self) -> Lookups:
