@@ -110,3 +110,16 @@ def test_read_extract_nulls_tokens_and_junk(spark, scratch_dir):
                            T.StructField("flag", T.BooleanType())])
     rows = sorted(read_extract(spark, path, schema).collect(), key=repr)
     assert [tuple(r) for r in rows] == sorted([("Health", 1.5, True), (None, None, None), (None, None, False)], key=repr)
+
+
+def test_csv_grants_load_like_parquet(spark, odd_dir, scratch_dir):
+    from aidlens.plans.dataset import Dataset
+
+    raw = Dataset(spark, odd_dir).raw
+    path = os.path.join(scratch_dir, "grants_csv")
+    write_csv_extract(spark.read.parquet(os.path.join(odd_dir, "grants.parquet")), path)
+    from_csv = load_grants(spark, path, "csv")
+    assert from_csv.schema == raw.schema
+    a = sorted(map(repr, raw.collect()))
+    b = sorted(map(repr, from_csv.collect()))
+    assert a == b
