@@ -37,11 +37,6 @@ def parse_goal_targets(c: Column | str) -> Column:
     return F.array_sort(F.array_distinct(F.transform(kept, lambda v: F.floor(v).cast("int"))))
 
 
-def goal_flag(goals: Column | str, goal: int) -> Column:
-    """1 when the goal is in the set, else 0."""
-    return F.array_contains(_col(goals), F.lit(goal)).cast("int")
-
-
 def goals_from_flags(prefix: str = "sdg_goal_", n: int = GOAL_COUNT) -> Column:
     """Rebuild the sorted goal array from the seventeen 0/1 flag columns."""
     slots = F.array(*[F.when(F.col(f"{prefix}{i}") == 1, F.lit(i)) for i in range(1, n + 1)])

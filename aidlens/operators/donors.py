@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from aidlens.functions.numeric import money
 from aidlens.operators.cleaning import time_series_filter
 from aidlens.operators.dashboard import funding_aggs
-from aidlens.operators.tagging import explode_goals
 
 DONOR = "organization_name"
 
