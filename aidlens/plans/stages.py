@@ -115,7 +115,13 @@ def goal_long_from_main(main: DataFrame, goal_names: DataFrame) -> DataFrame:
 
 
 def sorted_goal_long(long: DataFrame) -> DataFrame:
-    """The export order of the long table: by goal, then macro-region with nulls last."""
-    return long.orderBy(F.col("sdg_goal").asc(), F.col("region_macro").asc_nulls_last())
+    """The export order of the long table: by goal, then macro-region with nulls last.
+
+    The two keys have few distinct values and one goal can hold a third of
+    the rows; ``row_id`` is added as a tie-break (order within a goal and
+    region is free) so that the range partitioning of the sort can split a
+    hot goal over many tasks.
+    """
+    return long.orderBy(F.col("sdg_goal").asc(), F.col("region_macro").asc_nulls_last(), F.col("row_id").asc())
 
 

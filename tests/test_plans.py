@@ -33,3 +33,20 @@ def test_lookups_are_broadcast(spark, sf001):
     df.collect()
     text = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_long_table_sort_splits_a_hot_goal(spark, sf001):
+    from aidlens.plans import stages
+    from aidlens.plans.dataset import Dataset
+
+    ds = Dataset(spark, sf001)
+    long = stages.sorted_goal_long(stages.goal_long(ds.tagged, ds.lookups.goal_names))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # keep the sort's partitions visible
+    try:
+        sizes = long.rdd.glom().map(len).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(sizes) > 1 and max(sizes) < 0.5 * sum(sizes)
+    rows = long.select("sdg_goal", "region_macro").collect()
+    keys = [(r[0], r[1] is None, r[1] or "") for r in rows]
+    assert keys == sorted(keys)
