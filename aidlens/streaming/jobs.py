@@ -18,7 +18,7 @@ checkpoint folder, so a stopped job restarts where it left off:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -111,17 +111,20 @@ def ledger_stream(stream: DataFrame, lookups: Lookups, sink: str, checkpoint: st
 def batch_quality_report(ledger: DataFrame) -> DataFrame:
     """Per delivery batch: rows and problem counts, with identifiers repeated anywhere.
 
-    Repeats are counted per identifier first (partial aggregation), then
-    joined back to the ledger by identifier; no identifier's rows are
-    gathered in one place.
+    The ledger is first aggregated per (batch, identifier), with map-side
+    partial aggregation, so an identifier becomes at most one row per batch;
+    a window over those rows gives each identifier's total, and a second
+    aggregation sums per batch.  No step joins or gathers the raw ledger by
+    identifier, so a heavily repeated identifier costs no more than others.
     """
-    repeated = ledger.groupBy("row_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    marked = ledger.join(repeated.select("row_id", F.lit(True).alias("_rep")), "row_id", "left")
+    flags = ("no_goal_text", "bad_year", "bad_commitment", "no_iso")
+    per_id = ledger.groupBy("reporting_batch", "row_id").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count_if(f).alias(f) for f in flags]
+    )
+    total = F.sum("_n").over(Window.partitionBy("row_id"))
+    marked = per_id.withColumn("_repeated", F.when(total > 1, F.col("_n")).otherwise(F.lit(0)))
     return marked.groupBy("reporting_batch").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if("no_goal_text").alias("no_goal_text"),
-        F.count_if("bad_year").alias("bad_year"),
-        F.count_if("bad_commitment").alias("bad_commitment"),
-        F.count_if("no_iso").alias("no_iso"),
-        F.count_if(F.coalesce(F.col("_rep"), F.lit(False))).alias("repeated_row_id"),
+        F.sum("_n").cast("bigint").alias("rows"),
+        *[F.sum(f).cast("bigint").alias(f) for f in flags],
+        F.sum("_repeated").cast("bigint").alias("repeated_row_id"),
     )
