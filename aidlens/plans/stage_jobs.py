@@ -182,13 +182,16 @@ class IndexRun:
     top_burden: DataFrame
 
 
-def adequacy_index_job(spark: SparkSession, root: str) -> DataFrame:
-    """Stage four: the index, written for the dashboard and read back in order."""
-    ds = Dataset(spark, root)
-    store = default_store(spark, "adequacy_index")
+def run_index(ds: Dataset, store: TableStore) -> IndexRun:
+    """Write the index table; its summary and top burden are read from what was written."""
     published = store.publish({INDEX_TABLE: index_of(ds.for_index, ds.lookups.country_codes)}, count_rows=False)
     index = store.read(INDEX_TABLE, version=published.version)
-    run = IndexRun(index, index_summary(index), highest_burden(index))
+    return IndexRun(index, index_summary(index), highest_burden(index))
+
+
+def adequacy_index_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stage four: the index, written for the dashboard and read back in order."""
+    run = run_index(Dataset(spark, root), default_store(spark, "adequacy_index"))
     return run.index.orderBy("year_clean", "country", "sector_description")
 
 

@@ -123,3 +123,24 @@ def test_csv_grants_load_like_parquet(spark, odd_dir, scratch_dir):
     a = sorted(map(repr, raw.collect()))
     b = sorted(map(repr, from_csv.collect()))
     assert a == b
+
+
+def test_stage_runs_publish_and_report(spark, sf001, scratch_dir):
+    from aidlens.plans import stage_jobs
+    from aidlens.plans.dataset import Dataset
+
+    ds = Dataset(spark, sf001)
+    tag_run = stage_jobs.run_tagging(ds, TableStore(spark, os.path.join(scratch_dir, "tag")))
+    assert tag_run.tagged.count() == ds.raw.count()
+    cov = tag_run.coverage.collect()[0]
+    assert cov.total_rows == ds.raw.count() and cov.covered == cov.with_focus + cov.inferred
+    assert tag_run.distribution.count() == 17
+    from aidlens.plans import report_jobs
+
+    assert tag_run.coverage.collect() == report_jobs.goal_coverage(spark, sf001).collect()
+    assert sorted(tag_run.distribution.collect()) == sorted(report_jobs.goal_distribution(spark, sf001).collect())
+    clean_run = stage_jobs.run_cleaning(tag_run.tagged, TableStore(spark, os.path.join(scratch_dir, "clean")))
+    assert clean_run.years.count() == 1 and clean_run.labels.count() == 8
+    idx_run = stage_jobs.run_index(ds, TableStore(spark, os.path.join(scratch_dir, "index")))
+    assert idx_run.summary.collect()[0].cells == idx_run.index.count()
+    assert idx_run.top_burden.count() == 1
