@@ -125,3 +125,22 @@ def donor_country_funding(main: DataFrame) -> DataFrame:
     return main.groupBy("Donor_country", "region_macro").agg(
         F.count_distinct(DONOR).alias("donors"), *funding_aggs()
     )
+
+
+def donor_retention(main: DataFrame) -> DataFrame:
+    """Per year: donors active in it and how many fund again in the following year.
+
+    Active means at least one time-series grant.  Distinct (donor, year)
+    pairs are formed first, so the window over each donor holds one row per
+    year, whatever the donor's volume.  The last year has no following year
+    in the data, so nobody counts as retained there.
+    """
+    active = main.where(time_series_filter() & F.col(DONOR).isNotNull()).select(DONOR, "year_clean").distinct()
+    following = F.lead("year_clean").over(Window.partitionBy(DONOR).orderBy("year_clean"))
+    flagged = active.withColumn("_retained", F.coalesce(following == F.col("year_clean") + 1, F.lit(False)))
+    per_year = flagged.groupBy("year_clean").agg(
+        F.count(F.lit(1)).alias("donors"), F.count_if("_retained").alias("retained")
+    )
+    return per_year.withColumn(
+        "retention_rate", F.try_divide(F.col("retained").cast("double"), F.col("donors").cast("double"))
+    )

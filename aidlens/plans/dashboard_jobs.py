@@ -258,3 +258,16 @@ def donor_country_funding(spark: SparkSession, root: str) -> DataFrame:
 DONOR_COUNTRY_FUNDING_SQL = f"""{_M}
 SELECT Donor_country, region_macro, CAST(count(DISTINCT organization_name) AS BIGINT) AS donors, {_FUND}
 FROM main_g GROUP BY Donor_country, region_macro"""
+
+
+def donor_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Donors active each year and the share of them that fund again the next year."""
+    return donors.donor_retention(Dataset(spark, root).main)
+
+
+DONOR_RETENTION_SQL = f"""{_M},
+a AS (SELECT DISTINCT organization_name, year_clean FROM main_g WHERE {_TS} AND organization_name IS NOT NULL)
+SELECT a.year_clean, CAST(count(*) AS BIGINT) AS donors, CAST(count(b.organization_name) AS BIGINT) AS retained,
+  count(b.organization_name) / count(*) AS retention_rate
+FROM a LEFT JOIN a b ON b.organization_name = a.organization_name AND b.year_clean = a.year_clean + 1
+GROUP BY a.year_clean"""

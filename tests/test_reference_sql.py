@@ -66,6 +66,7 @@ CASES = {
     "donor_goal_alignment": (dash.donor_goal_alignment, dash.DONOR_GOAL_ALIGNMENT_SQL),
     "donor_concentration_by_country": (dash.donor_concentration_by_country, dash.DONOR_CONCENTRATION_BY_COUNTRY_SQL),
     "donor_country_funding": (dash.donor_country_funding, dash.DONOR_COUNTRY_FUNDING_SQL),
+    "donor_retention": (dash.donor_retention, dash.DONOR_RETENTION_SQL),
     "cell_funding": (ix.cell_funding, ix.CELL_FUNDING_SQL),
     "marginal_totals": (ix.marginal_totals, ix.MARGINAL_TOTALS_SQL),
     "adequacy_index": (ix.adequacy_index, ix.ADEQUACY_INDEX_SQL),

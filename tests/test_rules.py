@@ -163,3 +163,14 @@ def test_unmatched_countries(spark, codes):
     names = ["Kenya", "Africa, regional", "Kenya; Uganda", "Atlantis", None, "Atlantis", "kenya"]
     df = spark.createDataFrame([(n,) for n in names], "country string")
     assert [r[0] for r in unmatched_countries(df, codes).collect()] == ["Atlantis", "kenya"]
+
+
+def test_donor_retention_counts_next_year_only(spark):
+    from aidlens.operators.donors import donor_retention
+
+    # Made-up donors: A funds in 2021 and 2022, B in 2021 and 2023 (a gap), C only in 2022.
+    rows = [("A", 2021), ("A", 2021), ("A", 2022), ("B", 2021), ("B", 2023), ("C", 2022), (None, 2022)]
+    df = spark.createDataFrame(rows, "organization_name string, year_clean int").withColumn(
+        "is_nda_aggregate", F.lit(False))
+    got = {r.year_clean: (r.donors, r.retained, r.retention_rate) for r in donor_retention(df).collect()}
+    assert got == {2021: (2, 1, 0.5), 2022: (2, 0, 0.0), 2023: (1, 0, 0.0)}
