@@ -27,6 +27,7 @@ SAMPLE_PER_CLASS = 3_000
 STEM = 5
 MAX_WORDS = 2_000
 LEAST_DOCS = 5
+LEAST_SHARE = 0.01  # of the toxic sample, that must hold a word
 LEAST_LIFT = 20  # how much more often toxic texts must hold a word
 WORDS = re.compile(r"[^\W\d_]+")
 
@@ -64,6 +65,7 @@ def fit_ordinal(rows: list[list[int]], grades: np.ndarray, n_words: int, n_grade
         slope = np.concatenate([np.bincount(word, error.sum(1)[doc], n_words) + ridge * values[:n_words], -error.sum(0)])
         mean, spread = 0.9 * mean + 0.1 * slope, 0.999 * spread + 0.001 * slope**2
         values -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-8)
+        values[:n_words] = np.maximum(values[:n_words], 0)  # a telling word never makes a text milder
     return values[:n_words], np.sort(values[n_words:])
 
 
@@ -75,7 +77,7 @@ def fit_severity(texts: list[str], toxic: list[int]) -> SeverityModel:
     if not is_toxic.any():
         return SeverityModel({}, (np.inf, np.inf))
     counts = [Counter(w for bag, y in zip(bags, is_toxic) if y == side for w in bag) for side in (0, 1)]
-    least = min(LEAST_DOCS, int(is_toxic.sum()))
+    least = min(max(LEAST_DOCS, LEAST_SHARE * is_toxic.sum()), is_toxic.sum())
     sizes = [max(1, int((is_toxic == side).sum())) for side in (0, 1)]
     rate = {w: (n / sizes[1], counts[0][w] / sizes[0]) for w, n in counts[1].items() if n >= least}
     telling = sorted((w for w, (bad, clean) in rate.items() if bad > LEAST_LIFT * clean), key=lambda w: (-rate[w][0], w))[:MAX_WORDS]
