@@ -94,18 +94,17 @@ def donor_goal_alignment(main: DataFrame) -> DataFrame:
 def donor_concentration_by_country(main: DataFrame) -> DataFrame:
     """Donor count, Herfindahl index and top donor per recipient country code.
 
-    ``hhi`` is computed exactly: squares of donor totals (18-digit decimals
-    with 6 decimals square without loss) are summed, then divided by the
-    squared country total.
+    ``hhi`` sums the squares of donor totals in double precision, which holds
+    totals of any size, and divides by the squared country total.
     """
     rows = main.where(F.col("country_iso3").isNotNull() & F.col(DONOR).isNotNull())
     cells = rows.groupBy("country_iso3", DONOR).agg(
-        F.sum(money("usd_disbursements_defl")).cast("decimal(18,6)").alias("_f")
+        F.sum(money("usd_disbursements_defl")).alias("_f")
     )
     per_country = cells.groupBy("country_iso3").agg(
         F.count(F.lit(1)).alias("donors"),
         F.sum("_f").alias("_total"),
-        F.sum(F.col("_f") * F.col("_f")).alias("_sq"),
+        F.sum(F.pow(F.col("_f").cast("double"), 2)).alias("_sq"),
         F.min_by(DONOR, F.struct(-F.col("_f"), F.col(DONOR))).alias("top_donor"),
         F.max("_f").alias("_top"),
     )
@@ -115,7 +114,7 @@ def donor_concentration_by_country(main: DataFrame) -> DataFrame:
         "country_iso3",
         "donors",
         total.alias("funding"),
-        F.when(positive, F.col("_sq").cast("double") / (total * total)).alias("hhi"),
+        F.when(positive, F.col("_sq") / (total * total)).alias("hhi"),
         "top_donor",
         F.when(positive, F.col("_top").cast("double") / total).alias("top_share"),
     )

@@ -34,10 +34,15 @@ from aidlens.sources.store import TableStore
 TOTALS_TABLE = "totals"
 
 
-def grant_stream(spark: SparkSession, source: str, files_per_trigger: int = 8) -> DataFrame:
-    """Grant files of a folder as a stream, conformed like :func:`load_grants`."""
-    raw = spark.readStream.schema(GRANTS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
-    return conform_grants(raw)
+def grant_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Grant files of a folder as a stream, conformed like :func:`load_grants`.
+
+    A micro-batch takes all files that have arrived, unless ``files_per_trigger`` limits it.
+    """
+    reader = spark.readStream.schema(GRANTS_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return conform_grants(reader.parquet(source))
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:
