@@ -35,6 +35,7 @@ TARGET_RECALL = 0.99
 SLACK = 0.15
 ODD = np.random.default_rng(1).integers(1, 2**63, VALUES, np.uint64) * np.uint64(2) + np.uint64(1)
 SALT = np.random.default_rng(2).integers(0, 2**63, VALUES, np.uint64)
+SHORT_ODD, SHORT_SALT = ODD.astype(np.uint32)[:, None], SALT.astype(np.uint32)[:, None]
 SIGNED = "n int, first long, second long, paths array<long>, payload binary"
 
 
@@ -46,28 +47,40 @@ def runs_needed(depth: int = DEPTH, recall: float = TARGET_RECALL) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - survives))
 
 
-@lru_cache(maxsize=500_000)
-def word_hash(word: str) -> int:
-    return xxhash.xxh64_intdigest(word.encode("utf-8", "replace"))
-
-
 def shingles(text: str | None) -> np.ndarray:
     """Sorted distinct hashes of five words in a row, lower-cased; a shorter text is one shingle, an empty one has none."""
-    words = np.array([word_hash(w) for w in (text or "").lower().split()], np.uint64)
+    words = pd.util.hash_array(np.array((text or "").lower().split(), object), categorize=False)
     span = min(WORDS, len(words))
     if not span:
         return words
     found = np.zeros(len(words) - span + 1, np.uint64)
     for i in range(span):
         found = (found ^ (found >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + words[i : len(words) - span + 1 + i]
-    return np.unique(found ^ (found >> np.uint64(32)))
+    found = np.sort(found ^ (found >> np.uint64(32)))
+    return found[np.append(True, found[1:] != found[:-1])]
 
 
-def sampled(bucket: int, values: np.ndarray) -> list[int]:
-    """The paths on which a document leaves a bucket: each value is sampled with chance 1 / (threshold x values)."""
+@lru_cache(maxsize=100_000)
+def sampled_places(bucket: int) -> list[int]:
+    """Which values a bucket splits by: each is sampled with chance 1 / (threshold x values)."""
     chance = (np.uint64(bucket & (2**64 - 1)) ^ SALT) * ODD
-    chosen = np.flatnonzero((chance ^ (chance >> np.uint64(31))) * ODD[::-1] < np.uint64(2**64 / (LEAST_SIMILARITY * VALUES)))
-    return [xxhash.xxh64_intdigest(b"%d %d %d" % (bucket, j, values[j])) - 2**63 for j in chosen]
+    return np.flatnonzero((chance ^ (chance >> np.uint64(31))) * ODD[::-1] < np.uint64(2**64 / (LEAST_SIMILARITY * VALUES))).tolist()
+
+
+def sampled(bucket: int, values: np.ndarray) -> list[int]:
+    """The paths on which a document leaves a bucket, one for each value that the bucket splits by."""
+    return [xxhash.xxh64_intdigest(b"%d %d %d" % (bucket, j, values[j])) - 2**63 for j in sampled_places(bucket)]
+
+
+def smallest_hashes(found: np.ndarray) -> np.ndarray:
+    """The MinHash values of a shingle set; long texts need no more memory than short ones."""
+    values = np.full(VALUES, 2**32 - 1, np.uint32)
+    short = (found >> np.uint64(32)).astype(np.uint32)
+    for at in range(0, len(short), 512):
+        mixed = SHORT_ODD * short[at : at + 512]
+        mixed ^= SHORT_SALT
+        np.minimum(values, mixed.min(1), out=values)
+    return values
 
 
 def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -79,13 +92,10 @@ def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             if not len(found):
                 rows.append((0, 0, 0, [], b""))
                 continue
-            values = np.full(VALUES, 2**64 - 1, np.uint64)
-            for at in range(0, len(found), 4096):  # long texts need no more memory than short ones
-                mixed = found[at : at + 4096, None] * ODD + SALT
-                np.minimum(values, (mixed ^ (mixed >> np.uint64(32))).min(0), out=values)
+            values = smallest_hashes(found)
             sums = [int(x) for x in np.array([found.sum(dtype=np.uint64), np.bitwise_xor.reduce(found * ODD[0])]).view(np.int64)]
             paths = [p for run in range(runs) for p in sampled(run * 7919 + 1, values)]
-            rows.append((len(found), *sums, paths, (values * ODD[1] >> np.uint64(56)).astype(np.uint8).tobytes()))
+            rows.append((len(found), *sums, paths, (values * SHORT_ODD[0] >> np.uint32(24)).astype(np.uint8).tobytes()))
         yield pd.DataFrame(rows, columns=["n", "first", "second", "paths", "payload"])
 
 
