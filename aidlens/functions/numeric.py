@@ -16,10 +16,10 @@ from aidlens.functions.text import _col, strip
 # Full-match pattern for an accepted number.
 NUMBER_PATTERN = r"^[+-]?[0-9.]+([eE][+-]?[0-9]+)?$"
 
-# Money is in millions of US dollars; six decimals are whole dollars.  Sums
-# accumulate in this exact decimal type so that totals do not depend on the
+# Money is in millions of US dollars; ten decimals hold fractions of a cent.
+# Sums accumulate in this exact decimal type so that totals do not depend on the
 # order in which partitions are added up.
-MONEY_DECIMAL = "decimal(24,6)"
+MONEY_DECIMAL = "decimal(28,10)"
 
 
 _MAX_DOUBLE = 1.7976931348623157e308

@@ -70,8 +70,10 @@ def is_period_aggregate(c: Column | str, label: str = AGGREGATE_YEAR_LABEL) -> C
 def clean_year(c: Column | str) -> Column:
     """Integer year for text holding a finite whole number, else null.
 
-    Plain integer text (nearly every row) is cast directly; anything else
+    Text of digits only (nearly every row) is cast directly; anything else
     goes through the lenient number rule and must be whole.
     """
     v = num(c)
-    return F.coalesce(strip(c).try_cast("int"), F.when(v == F.floor(v), v).try_cast("int"))
+    s = strip(c)
+    digits = F.when(F.translate(s, "0123456789", "") == F.lit(""), s)
+    return F.coalesce(digits.try_cast("int"), F.when(v == F.floor(v), v).try_cast("int"))

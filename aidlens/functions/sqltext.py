@@ -76,7 +76,7 @@ def round4(e: str) -> str:
 
 
 def money_sum(e: str) -> str:
-    return f"CAST(sum(CAST({e} AS DECIMAL(24,6))) AS DOUBLE)"
+    return f"CAST(sum(CAST({e} AS DECIMAL(28,10))) AS DOUBLE)"
 
 
 def thematic(prefix: str = "") -> str:
@@ -180,7 +180,7 @@ def index_sql(source: str, sector: str, place: str = "country", coded: bool = Tr
     code_filter = "WHERE country_iso3 IS NOT NULL" if coded else ""
     code_out = "country_iso3, " if coded else ""
     return (
-        f"cells AS (SELECT year_clean, {place}, {sector}, sum(CAST(usd_disbursements_defl AS DECIMAL(24,6))) AS cs, "
+        f"cells AS (SELECT year_clean, {place}, {sector}, sum(CAST(usd_disbursements_defl AS DECIMAL(28,10))) AS cs, "
         f"CAST(count(*) AS BIGINT) AS grant_count FROM {source} GROUP BY ALL), "
         f"ct AS (SELECT year_clean, {place}, sum(cs) AS c FROM cells GROUP BY ALL), "
         f"st AS (SELECT year_clean, {sector}, sum(cs) AS s FROM cells GROUP BY ALL), "

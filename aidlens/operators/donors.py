@@ -131,8 +131,8 @@ def donor_retention(main: DataFrame) -> DataFrame:
 
     Active means at least one time-series grant.  Distinct (donor, year)
     pairs are formed first, so the window over each donor holds one row per
-    year, whatever the donor's volume.  The last year has no following year
-    in the data, so nobody counts as retained there.
+    year, whatever the donor's volume.  What follows the last year is not
+    known yet, so ``retained`` and ``retention_rate`` are null there.
     """
     active = main.where(time_series_filter() & F.col(DONOR).isNotNull()).select(DONOR, "year_clean").distinct()
     following = F.lead("year_clean").over(Window.partitionBy(DONOR).orderBy("year_clean"))
@@ -140,6 +140,8 @@ def donor_retention(main: DataFrame) -> DataFrame:
     per_year = flagged.groupBy("year_clean").agg(
         F.count(F.lit(1)).alias("donors"), F.count_if("_retained").alias("retained")
     )
-    return per_year.withColumn(
+    # One row per year is left, so this window is small.
+    known = F.col("year_clean") < F.max("year_clean").over(Window.partitionBy())
+    return per_year.withColumn("retained", F.when(known, F.col("retained"))).withColumn(
         "retention_rate", F.try_divide(F.col("retained").cast("double"), F.col("donors").cast("double"))
     )

@@ -267,7 +267,8 @@ def donor_retention(spark: SparkSession, root: str) -> DataFrame:
 
 DONOR_RETENTION_SQL = f"""{_M},
 a AS (SELECT DISTINCT organization_name, year_clean FROM main_g WHERE {_TS} AND organization_name IS NOT NULL)
-SELECT a.year_clean, CAST(count(*) AS BIGINT) AS donors, CAST(count(b.organization_name) AS BIGINT) AS retained,
-  count(b.organization_name) / count(*) AS retention_rate
+SELECT a.year_clean, CAST(count(*) AS BIGINT) AS donors,
+  CASE WHEN a.year_clean < (SELECT max(year_clean) FROM a) THEN CAST(count(b.organization_name) AS BIGINT) END AS retained,
+  CASE WHEN a.year_clean < (SELECT max(year_clean) FROM a) THEN count(b.organization_name) / count(*) END AS retention_rate
 FROM a LEFT JOIN a b ON b.organization_name = a.organization_name AND b.year_clean = a.year_clean + 1
 GROUP BY a.year_clean"""

@@ -10,7 +10,10 @@ empty string again, so null and empty stay distinct.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,32 +35,69 @@ CSV_OPTIONS = {
 }
 
 
+class MissingColumnError(ValueError):
+    """A required column is absent from the input."""
+
+
+def read_by_header(spark: SparkSession, path: str, types: Mapping[str, T.DataType] | None = None,
+                   required: Sequence[str] = (), options: Mapping[str, str] | None = None) -> DataFrame:
+    """Headed CSV files of a folder, with columns matched by name in every file.
+
+    Files may order their columns differently or lack some; a column that a file
+    lacks is null for that file's rows, unless it is ``required``.  Columns are
+    text unless ``types`` names another type.  Files with the same header are
+    read together.
+    """
+    options, types = {**CSV_OPTIONS, **(options or {})}, types or {}
+    files = [r[0] for r in spark.read.format("binaryFile").load(path).select("path").collect()]
+    headers: dict[tuple[str, ...], list[str]] = {}
+    for file in sorted(files):
+        header = tuple(spark.read.options(**options).csv(file).columns)
+        if header:
+            headers.setdefault(header, []).append(file)
+    parts = []
+    for header, same in headers.items():
+        if missing := [c for c in required if c not in header]:
+            raise MissingColumnError(f"{same[0]} lacks required column(s): {', '.join(missing)}")
+        schema = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in header])
+        parts.append(spark.read.schema(schema).options(**options).csv(same))
+    if not parts:
+        return spark.createDataFrame([], T.StructType([]))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def write_csv_extract(df: DataFrame, path: str) -> None:
     """Write a headed CSV extract (no index column) to a new folder."""
     df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an extract written by :func:`write_csv_extract` with its schema."""
-    raw = spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", EMPTY_MARKER).csv(path)
-    fixes = {
-        f.name: F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name))
-        for f in schema.fields
-        if isinstance(f.dataType, T.StringType)
-    }
-    return raw.withColumns(fixes) if fixes else raw
+def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType, required: Sequence[str] = ()) -> DataFrame:
+    """Read an extract written by :func:`write_csv_extract` with its schema, by header.
+
+    A column that a file lacks is null for its rows; one of ``required`` raises :class:`MissingColumnError`.
+    """
+    raw = read_by_header(spark, path, {f.name: f.dataType for f in schema.fields}, required, {"emptyValue": EMPTY_MARKER})
+
+    def value(f: T.StructField) -> Column:
+        if f.name not in raw.columns:
+            return F.lit(None).cast(f.dataType)
+        if isinstance(f.dataType, T.StringType):
+            return F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name))
+        return F.col(f.name)
+
+    return raw.select(*[value(f).alias(f.name) for f in schema.fields])
 
 
 def read_extract(spark: SparkSession, path: str, schema: T.StructType,
                  tokens: tuple[str, ...] | None = None) -> DataFrame:
-    """Read any headed CSV extract with a declared schema; null-token text becomes null.
+    """Read any headed CSV extract with a declared schema, by header; null-token text becomes null.
 
     Numbers and booleans are read as text and converted by rule, so a junk
     cell becomes null instead of failing the read.
     """
     tokens = NULL_TOKENS if tokens is None else tokens
-    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = spark.read.schema(text).options(**CSV_OPTIONS).csv(path)
+    raw = read_by_header(spark, path)
+    raw = raw.withColumns({f.name: F.lit(None).cast("string") for f in schema.fields if f.name not in raw.columns})
     cols = []
     for f in schema.fields:
         value = null_tokens(f.name, tokens)

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from aidlens.functions.numeric import num
 from aidlens.functions.text import NULL_TOKENS, null_tokens, null_tokens_sql
+from aidlens.sources.extracts import MissingColumnError, read_by_header
 
 MARKERS = (
     "gender_marker",
@@ -56,10 +57,6 @@ GRANT_COLUMNS = tuple(f.name for f in GRANTS_SCHEMA.fields)
 REQUIRED_COLUMNS = ("sdg_focus", "country", "year", "usd_disbursements_defl", "sector_description")
 
 
-class MissingColumnError(ValueError):
-    """A required grant column is absent from the input."""
-
-
 def _coerce(df: DataFrame, field: T.StructField, present: dict[str, T.DataType]) -> F.Column:
     name = field.name
     if name not in present:
@@ -95,23 +92,15 @@ def conform_grants(df: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> Data
 def load_grants(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read raw grant files (Parquet, or CSV with a header) into the declared schema.
 
-    CSV is read with every column as text, quoted fields and embedded
-    newlines allowed, and padding kept; types are then applied by rule.
+    Columns are matched by name in every file, so deliveries may order them
+    differently or lack optional ones.  CSV is read with every column as text,
+    quoted fields and embedded newlines allowed, and padding kept; types are
+    then applied by rule.
     """
     if fmt == "csv":
-        header = spark.read.option("header", True).csv(path).columns
-        text_schema = T.StructType([T.StructField(c, T.StringType()) for c in header])
-        raw = (
-            spark.read.schema(text_schema)
-            .option("header", True)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path)
-        )
+        raw = read_by_header(spark, path, required=REQUIRED_COLUMNS)
     else:
-        raw = spark.read.format(fmt).load(path)
+        raw = spark.read.option("mergeSchema", True).format(fmt).load(path)
     return conform_grants(raw)
 
 

@@ -22,6 +22,7 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,20 +86,13 @@ class TableStore:
             reader = reader.option(k, v)
         return reader.load(path).count()
 
-    def current(self) -> DataFrame | None:
-        """The commit record of the newest finished publish (small), or None."""
-        try:
-            commits = self.spark.read.schema(COMMITS_READ_SCHEMA).parquet(f"{self.root}/commits")
-        except Exception:
-            return None
-        latest = commits.agg(F.max("commit").alias("commit"))
-        return commits.join(latest, "commit")
-
     def current_version(self) -> str | None:
         """The newest committed version (commit folders are named by version)."""
         try:
             commits = self.spark.read.schema(COMMITS_READ_SCHEMA).parquet(f"{self.root}/commits")
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return commits.agg(F.max("commit")).collect()[0][0]
 

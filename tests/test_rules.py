@@ -173,4 +173,15 @@ def test_donor_retention_counts_next_year_only(spark):
     df = spark.createDataFrame(rows, "organization_name string, year_clean int").withColumn(
         "is_nda_aggregate", F.lit(False))
     got = {r.year_clean: (r.donors, r.retained, r.retention_rate) for r in donor_retention(df).collect()}
-    assert got == {2021: (2, 1, 0.5), 2022: (2, 0, 0.0), 2023: (1, 0, 0.0)}
+    assert got == {2021: (2, 1, 0.5), 2022: (2, 0, 0.0), 2023: (1, None, None)}
+
+
+def test_small_amounts_and_years_with_control_characters(spark):
+    from aidlens.functions.numeric import money_sum
+    from aidlens.functions.parsing import clean_year
+
+    assert spark.createDataFrame([(4e-7,)] * 10, "a double").agg(money_sum("a")).collect()[0][0] == 4e-6
+    # Made-up years, two of them damaged by control characters.
+    texts = ["\x012021", "2021\x7f", " 2021 ", "2021.0", "2021.5", "+2021", "", None]
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, y string").select("i", clean_year("y")).collect()
+    assert [r[1] for r in sorted(got)] == [None, None, 2021, 2021, None, 2021, None, None]

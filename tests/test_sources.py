@@ -144,3 +144,33 @@ def test_stage_runs_publish_and_report(spark, sf001, scratch_dir):
     idx_run = stage_jobs.run_index(ds, TableStore(spark, os.path.join(scratch_dir, "index")))
     assert idx_run.summary.collect()[0].cells == idx_run.index.count()
     assert idx_run.top_burden.count() == 1
+
+
+def test_csv_columns_are_matched_by_name(spark, scratch_dir):
+    from aidlens.sources.extracts import read_extract
+
+    folder = os.path.join(scratch_dir, "mixed_csv")
+    os.makedirs(folder)
+    # Made-up deliveries whose columns differ in order; one lacks the nutrition marker.
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as f:
+        f.write("country,year,sdg_focus,usd_disbursements_defl,sector_description,nutrition\nIndia,2021,3.1,1.5,Health,2\n")
+    with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8") as f:
+        f.write("year,country,sector_description,sdg_focus,usd_disbursements_defl\n2022,Kenya,Water,6.1,2.5\n")
+    got = load_grants(spark, folder, "csv").select("country", "year", "usd_disbursements_defl", "nutrition").collect()
+    assert sorted(map(tuple, got)) == [("India", "2021", 1.5, 2.0), ("Kenya", "2022", 2.5, None)]
+    schema = T.StructType([T.StructField("country", T.StringType()), T.StructField("year", T.IntegerType())])
+    assert sorted(map(tuple, read_extract(spark, folder, schema).collect())) == [("India", 2021), ("Kenya", 2022)]
+    with open(os.path.join(folder, "c.csv"), "w", encoding="utf-8") as f:
+        f.write("year,country\n2022,Kenya\n")
+    with pytest.raises(MissingColumnError, match="sdg_focus"):
+        load_grants(spark, folder, "csv")
+
+
+def test_parquet_files_may_lack_optional_columns(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "mixed_parquet")
+    # Made-up deliveries; the older one lacks the nutrition marker.
+    names = "country string, year string, sdg_focus string, usd_disbursements_defl double, sector_description string"
+    spark.createDataFrame([("India", "2021", "3.1", 1.5, "Health")], names).write.parquet(folder)
+    spark.createDataFrame([("Kenya", "2022", "6.1", 2.5, "Water", 2.0)], names + ", nutrition double").write.mode("append").parquet(folder)
+    got = load_grants(spark, folder).select("country", "nutrition").collect()
+    assert sorted(map(tuple, got)) == [("India", None), ("Kenya", 2.0)]

@@ -52,7 +52,7 @@ def test_running_totals_equal_batch(spark, sf001, scratch_dir):
         rows = jobs.goal_year_rows(jobs.grant_stream(spark, source), ds.lookups)
         jobs.running_totals(rows, ["sdg_goal", "year_clean"], store, ckpt)
     batch = jobs.goal_year_rows(ds.raw, ds.lookups).groupBy("sdg_goal", "year_clean").agg(
-        F.sum(F.col("usd_disbursements_defl").cast("decimal(24,6)")).cast("double").alias("funding"),
+        F.sum(F.col("usd_disbursements_defl").cast("decimal(28,10)")).cast("double").alias("funding"),
         F.count(F.lit(1)).alias("grant_count"))
     assert not compare(rows_of_spark(store.read(jobs.TOTALS_TABLE)), rows_of_spark(batch))
 
