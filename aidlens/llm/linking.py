@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aidlens.llm.tables import stored
@@ -57,14 +57,22 @@ def compare_in_groups(rows: DataFrame, linked: Callable[[list, list], np.ndarray
     return meetings.groupBy(F.pmod("_meeting", F.lit(bundles)).alias("_bundle")).applyInPandas(compare, "id long, other long, n long")
 
 
+def unfinished(links: DataFrame) -> bool:
+    """Whether any id points to more than one other, or is itself pointed to."""
+    ends = links.select("id", F.lit(1).alias("points"), F.lit(0).alias("pointed")).unionByName(
+        links.select(F.col("other").alias("id"), F.lit(0).alias("points"), F.lit(1).alias("pointed")))
+    ends = ends.groupBy("id").agg(F.sum("points").alias("points"), F.max("pointed").alias("pointed"))
+    return not ends.where((F.col("points") > 1) | ((F.col("points") == 1) & (F.col("pointed") == 1))).isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(id, component) for every id in ``links`` (id, other): the smallest id that links reach from it.
 
-    Every round points all neighbours of a row to the smallest one, until nothing changes.
+    Every round points all neighbours of a row to the smallest one, until each row
+    points straight to the smallest of its component.
     """
     links = stored(links.select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other")).where("id > other").distinct(), "links")
-    before = None
-    while True:
+    while unfinished(links):
         both = links.unionByName(links.select(F.col("other").alias("id"), F.col("id").alias("other")))
         smallest = both.groupBy("id").agg(F.min("other").alias("_m")).select(F.col("id").alias("_id"), F.least("_id", "_m").alias("root"))
         moved = both.join(smallest, F.col("id") == F.col("_id"))
@@ -72,27 +80,23 @@ def components(links: DataFrame) -> DataFrame:
         links = stored(moved.select(F.col("other").alias("id"), F.col("root").alias("other"))
                        .unionByName(smallest.select(F.col("_id").alias("id"), F.col("root").alias("other")))
                        .where("id > other").distinct(), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("id", "other").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
     roots = links.select(F.col("other").alias("id"), F.col("other").alias("component")).distinct()
     return links.select("id", F.col("other").alias("component")).unionByName(roots)
 
 
 def linked_rows(nodes: DataFrame, candidates: DataFrame, payloads: DataFrame, linked: Callable[[list, list], np.ndarray],
-                prepare: Callable[[Column], Column] = lambda payload: payload) -> DataFrame:
+                prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Exact links of ``nodes`` (id, weight) given ``candidates`` (id, other): (id, n_links, component).
 
     Candidates only say which rows to gather; inside each gathered component every
     two rows are compared by ``linked`` on ``payloads`` (id, payload), which ``prepare``
-    turns into what it needs once only the gathered rows are left.  A row of weight w stands for
+    turns into what it needs, one row for each id, once only the gathered rows are left.  A row of weight w stands for
     w equal ones, which are linked to each other.
     """
     gathered = stored(components(candidates).withColumnRenamed("id", "_id"), "gathered")
     rows = nodes.join(gathered, F.col("id") == F.col("_id")).select(F.col("id").alias("_id"), "weight", F.col("component").alias("grp"))
-    rows = payloads.join(stored(rows, "gathered"), F.col("id") == F.col("_id")).select("grp", "id", "weight", prepare(F.col("payload")).alias("payload"))
-    exact = stored(compare_in_groups(stored(rows, "gathered"), linked), "exact-links")
+    rows = payloads.join(stored(rows, "gathered"), F.col("id") == F.col("_id")).select("grp", "id", "weight", "payload")
+    exact = stored(compare_in_groups(stored(prepare(rows), "gathered"), linked), "exact-links")
     counts = exact.groupBy(F.col("id").alias("_c")).agg(F.sum("n").alias("n"))
     parts = components(exact).withColumnRenamed("id", "_p")
     return nodes.join(counts, F.col("id") == F.col("_c"), "left").join(parts, F.col("id") == F.col("_p"), "left").select(

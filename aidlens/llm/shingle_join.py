@@ -118,6 +118,11 @@ def pack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
 pack.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
 
 
+def packed(rows: DataFrame) -> DataFrame:
+    """``rows`` with their texts as packed shingle sets; a repeated row once, since its weight counts the others."""
+    return rows.withColumn("payload", F.pandas_udf(pack, "binary")("payload")).dropDuplicates(["id"])
+
+
 def looks_close(a: list, b: list) -> np.ndarray:
     one, two = (np.frombuffer(b"".join(x), np.uint8).reshape(len(x), VALUES) for x in (a, b))
     return np.stack([(row == two).mean(1) for row in one]) >= LEAST_SIMILARITY - SLACK
@@ -143,12 +148,13 @@ def is_close(a: list, b: list) -> np.ndarray:
 def near_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_links, component) per document: how many others have a similarity of 0.8 or more, and the smallest id that links reach.
 
-    Equal shingle sets are joined once, by their first id.  Null and empty texts link with nothing.
+    Equal shingle sets are joined once, by their first id.  Null and empty texts link with nothing, and neither do
+    rows without an id.  Repeated rows count as further documents, linked to each other; one id has one text.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("payload"))
     signed = stored(rows.select("id", F.pandas_udf(sign, SIGNED)("payload").alias("s")).select("id", "s.*"), "shingle-signatures")
     same = ["n", "first", "second"]
-    sets = stored(signed.where("n > 0").groupBy(*same).agg(F.min(F.struct("id", "paths", "payload")).alias("s"), F.count("*").alias("weight"))
+    sets = stored(signed.where("n > 0 and id is not null").groupBy(*same).agg(F.min(F.struct("id", "paths", "payload")).alias("s"), F.count("*").alias("weight"))
                   .select(*same, "s.*", "weight"), "shingle-sets")
     level, leaves = sets.select(F.explode("paths").alias("grp"), "id"), []
     values = sets.select(F.col("id").alias("_id"), "weight", "payload")
@@ -162,10 +168,10 @@ def near_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     candidates = compare_in_groups(leaves[0], looks_close)
     for more in leaves[1:]:
         candidates = candidates.unionByName(compare_in_groups(more, looks_close))
-    found = linked_rows(sets.select("id", "weight"), candidates, rows, is_close, F.pandas_udf(pack, "binary"))
+    found = linked_rows(sets.select("id", "weight"), candidates, rows, is_close, packed)
     firsts = sets.select(*[F.col(c).alias(f"_{c}") for c in same], F.col("id").alias("_id")).join(
         found.select(F.col("id").alias("_f"), "n_links", "component"), F.col("_id") == F.col("_f")).where("n_links > 0")
-    return signed.join(stored(firsts, "shingle-links"), [F.col(c) == F.col(f"_{c}") for c in same], "left").select(
+    return signed.join(stored(firsts, "shingle-links"), [F.col("id").isNotNull(), *[F.col(c) == F.col(f"_{c}") for c in same]], "left").select(
         "id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "id").alias("component"))
 
 
