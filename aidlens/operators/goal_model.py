@@ -10,8 +10,8 @@ seen in at least ``min_support`` training grants.
 Training is one pass: every labelled grant is exploded to (feature, value,
 goal) entries plus one support entry per feature, and a single aggregation
 counts them.  The model, one small row per feature value, is then
-checkpointed (materialised in the cluster's checkpoint folder) and joined
-to the grants to tag.  Nothing is random, so the same input gives the same
+written to the shared folder, which shows Spark that it is small enough to
+broadcast, and joined to the grants to tag.  Nothing is random, so the same input gives the same
 model.
 """
 
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from aidlens.functions.numeric import int_code
 from aidlens.functions.text import clean_label
+from aidlens.sources.store import stored
 
 # Feature columns, most specific first.
 FEATURES = ("sub", "sec", "label")
@@ -85,7 +86,7 @@ def train(labelled: DataFrame, goals: str = "parsed_goals", threshold: float = 0
             F.filter("_cand", lambda c: c["hits"] >= F.col("support") * threshold), lambda c: c["goal"]
         )).alias("goals"),
     )
-    return GoalModel(table.checkpoint(), min_support)
+    return GoalModel(stored(table, "goal-model"), min_support)
 
 
 def micro_f1(df: DataFrame, predicted: str, gold: str) -> F.Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from aidlens.functions.numeric import money, money_sum
 from aidlens.functions.parsing import GOAL_COUNT
+from aidlens.functions.text import clean_label
 
 SCORE_DECIMAL = "decimal(20,4)"
 
@@ -112,14 +113,16 @@ def year_summary(df: DataFrame) -> DataFrame:
     )
 
 
-def label_cardinality(pairs: DataFrame) -> DataFrame:
+def label_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct raw and cleaned values per label column.
 
-    ``pairs`` has one row per grant and label column: ``column_name``,
-    ``raw`` and ``clean``.
+    Values are made distinct first, so that each is cleaned once however
+    many grants carry it.
     """
-    return pairs.groupBy("column_name").agg(
-        F.count_distinct("raw").alias("distinct_raw"),
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw")) for c in columns]))
+    values = df.select(pairs.alias("_p")).select("_p.*").distinct()
+    return values.withColumn("clean", clean_label("raw")).groupBy("column_name").agg(
+        F.count("raw").alias("distinct_raw"),
         F.count_distinct("clean").alias("distinct_clean"),
     )
 

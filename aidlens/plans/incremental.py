@@ -7,8 +7,9 @@ rows of every other year.  The result is published as a new version of the
 store, so readers never see a half-merged index, and re-running the same
 batch yields the same table.
 
-Touched years are found with a distributed ``distinct`` and applied with
-joins, never collected to the driver.
+Touched years are found with a distributed ``distinct`` and written to the
+shared folder.  Read back, they are a few rows that Spark knows to be small,
+so they are broadcast and no grant is shuffled by its year.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from aidlens.operators.index import INDEX_COLUMNS, adequacy_index, eligible_rows
 from aidlens.plans.stages import prepare_for_index
-from aidlens.sources.store import TableStore
+from aidlens.sources.store import TableStore, stored
 
 INDEX_TABLE = "index"
 
@@ -32,9 +33,9 @@ def refresh_index(store: TableStore, all_raw: DataFrame, new_raw: DataFrame, cou
 
     ``all_raw`` holds every delivered row, the new batch included.
     """
-    years = touched_years(new_raw).withColumnRenamed("year_clean", "_touched")
-    stored = store.read(INDEX_TABLE)
-    kept = stored.join(years, stored["year_clean"] == years["_touched"], "left_anti")
+    years = stored(touched_years(new_raw).withColumnRenamed("year_clean", "_touched"), "touched-years")
+    before = store.read(INDEX_TABLE)
+    kept = before.join(years, before["year_clean"] == years["_touched"], "left_anti")
     rows = prepare_for_index(all_raw)
     affected = rows.join(years, rows["year_clean"] == years["_touched"], "left_semi")
     recomputed = adequacy_index(affected, country_codes, ordered=False)

@@ -94,14 +94,7 @@ SELECT CAST(count_if(agg) AS BIGINT) AS aggregate_rows, CAST(count_if(NOT agg) A
 
 
 def label_cardinality(spark: SparkSession, root: str) -> DataFrame:
-    raw = Dataset(spark, root).raw
-    pairs = raw.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw"), clean_label(c).alias("clean"))
-                      for c in LABEL_COLUMNS])
-        ).alias("_p")
-    ).select("_p.*")
-    return reports.label_cardinality(pairs)
+    return reports.label_cardinality(Dataset(spark, root).raw, LABEL_COLUMNS)
 
 
 LABEL_CARDINALITY_SQL = f"""{q.WITH_LOADED}

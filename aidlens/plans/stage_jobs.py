@@ -1,22 +1,21 @@
 """The pipeline stages as publishing jobs, and the refresh entry point.
 
 Each job writes its table(s) through a :class:`TableStore`, so earlier output
-is replaced all at once, and returns what it wrote, read back.  Reports
-that go with a stage are returned as lazy DataFrames beside it.
+is replaced all at once, and returns what it wrote, read back.  The reports
+on a stage are made from the table as written and published with it, in the
+same version.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aidlens.functions import sqltext as q
 from aidlens.functions.parsing import goals_from_flags
-from aidlens.functions.text import clean_label
 from aidlens.operators import reports
 from aidlens.operators.cleaning import LABEL_COLUMNS
 from aidlens.operators.enrich import unmatched_countries
@@ -27,7 +26,7 @@ from aidlens.plans.dataset import Dataset
 from aidlens.session import run_folder, shared_dir
 from aidlens.sources.extracts import read_csv_extract, write_csv_extract
 from aidlens.sources.grants import load_grants
-from aidlens.sources.store import TableStore
+from aidlens.sources.store import TableStore, stored
 
 MAIN_COLUMNS = tuple(c.strip() for c in q.MAIN_COLUMNS.split(","))
 TAGGED_TABLE, MAIN_TABLE, LONG_TABLE, INDEX_TABLE, TIMELINE_TABLE = "tagged", "main", "goal_long", "index", "timeline"
@@ -38,6 +37,10 @@ def default_store(spark: SparkSession, job: str) -> TableStore:
     return TableStore(spark, f"{shared_dir(spark)}/aidlens/{job}")
 
 
+def read_all(store: TableStore, version: str, *tables: str) -> list[DataFrame]:
+    return [store.read(t, version=version) for t in tables]
+
+
 def load_grants_job(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """Raw grants in the declared 32 columns (see :func:`load_grants`)."""
     return load_grants(spark, f"{root.rstrip('/')}/grants.{fmt}", fmt)
@@ -53,20 +56,22 @@ class TaggingRun:
 
 
 def run_tagging(ds: Dataset, store: TableStore) -> TaggingRun:
-    """Write the tagged table; coverage and distribution are read from what was written."""
-    published = store.publish({TAGGED_TABLE: stages.tag(ds.raw, ds.lookups)}, count_rows=False)
-    tagged = store.read(TAGGED_TABLE, version=published.version)
-    with_goals = tagged.withColumn("goals", goals_from_flags())
-    # Without stated targets the assigned set is the inferred one.
-    routed = with_goals.withColumn(
-        "inferred_goals",
-        F.when(F.col("sdg_focus").isNull(), F.col("goals")).otherwise(F.array().cast("array<int>")),
-    )
-    return TaggingRun(
-        tagged=tagged,
-        coverage=reports.goal_coverage(routed),
-        distribution=reports.goal_distribution(with_goals, ds.lookups.goal_names),
-    )
+    """Publish the tagged table with the reports on its goals."""
+
+    def report(written: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        with_goals = written[TAGGED_TABLE].withColumn("goals", goals_from_flags())
+        # Without stated targets the assigned set is the inferred one.
+        routed = with_goals.withColumn(
+            "inferred_goals",
+            F.when(F.col("sdg_focus").isNull(), F.col("goals")).otherwise(F.array().cast("array<int>")),
+        )
+        return {
+            "coverage": reports.goal_coverage(routed),
+            "distribution": reports.goal_distribution(with_goals, ds.lookups.goal_names),
+        }
+
+    published = store.publish({TAGGED_TABLE: stages.tag(ds.raw, ds.lookups)}, count_rows=False, reports=report)
+    return TaggingRun(*read_all(store, published.version, TAGGED_TABLE, "coverage", "distribution"))
 
 
 def tag_grants(spark: SparkSession, root: str) -> DataFrame:
@@ -89,20 +94,19 @@ class CleaningRun:
 
 
 def run_cleaning(tagged: DataFrame, store: TableStore) -> CleaningRun:
-    """Write the first main table from the tagged one, with its reports."""
-    published = store.publish({MAIN_TABLE: stages.clean(tagged)}, count_rows=False)
-    main = store.read(MAIN_TABLE, version=published.version)
-    pairs = tagged.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw"),
-                                     clean_label(c).alias("clean")) for c in LABEL_COLUMNS])).alias("_p")
-    ).select("_p.*")
-    return CleaningRun(
-        main=main,
-        completeness=reports.column_completeness(
-            main, ["usd_commitment_defl", "usd_disbursements_defl", "duration_years"]),
-        years=reports.year_summary(main),
-        labels=reports.label_cardinality(pairs),
-    )
+    """Publish the first main table, made from the tagged one, with its reports."""
+
+    def report(written: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        main = written[MAIN_TABLE]
+        return {
+            "completeness": reports.column_completeness(
+                main, ["usd_commitment_defl", "usd_disbursements_defl", "duration_years"]),
+            "years": reports.year_summary(main),
+            "labels": reports.label_cardinality(tagged, LABEL_COLUMNS),
+        }
+
+    published = store.publish({MAIN_TABLE: stages.clean(tagged)}, count_rows=False, reports=report)
+    return CleaningRun(*read_all(store, published.version, MAIN_TABLE, "completeness", "years", "labels"))
 
 
 def clean_grants(spark: SparkSession, root: str) -> DataFrame:
@@ -129,18 +133,20 @@ class EnrichmentRun:
 
 
 def run_enrichment(cleaned: DataFrame, ds: Dataset, store: TableStore) -> EnrichmentRun:
-    """Write the enriched main table (to a new version, never over its input) and the timeline."""
+    """Publish the enriched main table (a new version, never over its input), the timeline and the reports."""
+
+    def report(written: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        main = written[MAIN_TABLE]
+        return {
+            "unmatched": unmatched_countries(main, ds.lookups.country_codes),
+            "iso": reports.iso_coverage(main),
+            "thematic": reports.thematic_summary(main),
+            "gaps": reports.gap_summary(main),
+        }
+
     enriched = stages.enrich(cleaned, ds.lookups).select(*MAIN_COLUMNS)
-    published = store.publish({MAIN_TABLE: enriched, TIMELINE_TABLE: ds.lookups.timeline_events}, count_rows=False)
-    main = store.read(MAIN_TABLE, version=published.version)
-    return EnrichmentRun(
-        main=main,
-        timeline=store.read(TIMELINE_TABLE, version=published.version),
-        unmatched=unmatched_countries(main, ds.lookups.country_codes),
-        iso=reports.iso_coverage(main),
-        thematic=reports.thematic_summary(main),
-        gaps=reports.gap_summary(main),
-    )
+    published = store.publish({MAIN_TABLE: enriched, TIMELINE_TABLE: ds.lookups.timeline_events}, count_rows=False, reports=report)
+    return EnrichmentRun(*read_all(store, published.version, MAIN_TABLE, TIMELINE_TABLE, "unmatched", "iso", "thematic", "gaps"))
 
 
 def enrich_grants(spark: SparkSession, root: str) -> DataFrame:
@@ -156,12 +162,12 @@ SELECT {q.MAIN_COLUMNS} FROM main_g"""
 # Goal long table ---------------------------------------------------------------
 
 def goal_long_table(spark: SparkSession, root: str) -> DataFrame:
-    """One row per grant and goal, written in goal, macro-region order."""
+    """One row per grant and goal.  The table is written in goal, macro-region order; reading it keeps no order."""
     ds = Dataset(spark, root)
     store = default_store(spark, "goal_long_table")
     published = store.publish(
         {LONG_TABLE: stages.sorted_goal_long(stages.goal_long(ds.tagged, ds.lookups.goal_names))}, count_rows=False)
-    return stages.sorted_goal_long(store.read(LONG_TABLE, version=published.version))
+    return store.read(LONG_TABLE, version=published.version)
 
 
 GOAL_LONG_TABLE_SQL = f"""{q.WITH_ROUTED},
@@ -183,10 +189,11 @@ class IndexRun:
 
 
 def run_index(ds: Dataset, store: TableStore) -> IndexRun:
-    """Write the index table; its summary and top burden are read from what was written."""
-    published = store.publish({INDEX_TABLE: index_of(ds.for_index, ds.lookups.country_codes)}, count_rows=False)
-    index = store.read(INDEX_TABLE, version=published.version)
-    return IndexRun(index, index_summary(index), highest_burden(index))
+    """Publish the index table with its summary and the highest burdens."""
+    published = store.publish(
+        {INDEX_TABLE: index_of(ds.for_index, ds.lookups.country_codes)}, count_rows=False,
+        reports=lambda written: {"summary": index_summary(written[INDEX_TABLE]), "top_burden": highest_burden(written[INDEX_TABLE])})
+    return IndexRun(*read_all(store, published.version, INDEX_TABLE, "summary", "top_burden"))
 
 
 def adequacy_index_job(spark: SparkSession, root: str) -> DataFrame:
@@ -204,20 +211,18 @@ def refresh_tables(ds: Dataset, store: TableStore) -> DataFrame:
     """Publish main, goal-long, index and timeline together; return the row counts.
 
     Raw grants are read once: the enriched rows (with goals and identifiers)
-    are persisted and the four tables branch from them.  A lost executor
-    only recomputes its own partitions.  All four tables form one version,
+    are written once to the shared folder, and each table reads only the
+    columns that it needs from there.  All four tables form one version,
     committed after the last is written.
     """
-    wide = stages.enrich(stages.clean(ds.tagged, keep_row_id=True), ds.lookups).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        main = wide.select(*MAIN_COLUMNS)
-        long = stages.sorted_goal_long(stages.goal_long_from_main(wide, ds.lookups.goal_names))
-        index = index_of(wide, ds.lookups.country_codes)
-        published = store.publish(
-            {MAIN_TABLE: main, LONG_TABLE: long, INDEX_TABLE: index, TIMELINE_TABLE: ds.lookups.timeline_events}
-        )
-    finally:
-        wide.unpersist()
+    wide = stages.enrich(stages.clean(ds.tagged, keep_row_id=True), ds.lookups)
+    wide = stored(wide, "wide-grants")
+    main = wide.select(*MAIN_COLUMNS)
+    long = stages.sorted_goal_long(stages.goal_long_from_main(wide, ds.lookups.goal_names))
+    index = index_of(wide, ds.lookups.country_codes)
+    published = store.publish(
+        {MAIN_TABLE: main, LONG_TABLE: long, INDEX_TABLE: index, TIMELINE_TABLE: ds.lookups.timeline_events}
+    )
     rows = [(name, published.row_counts[name]) for name in (MAIN_TABLE, LONG_TABLE, INDEX_TABLE, TIMELINE_TABLE)]
     return ds.spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
@@ -238,17 +243,32 @@ UNION ALL SELECT 'timeline', CAST(count(*) AS BIGINT) FROM timeline_events"""
 
 # CSV extract -------------------------------------------------------------------------
 
+def csv_extract(table: DataFrame, job: str) -> DataFrame:
+    """Write a table as a headed CSV extract and read it back with the same schema."""
+    path = run_folder(table.sparkSession, job)
+    write_csv_extract(table, path)
+    return read_csv_extract(table.sparkSession, path, table.schema)
+
+
 def export_main_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Write the main table as a headed CSV extract and read it back with the same schema."""
-    ds = Dataset(spark, root)
-    main = ds.main_published
-    path = run_folder(spark, "main_csv")
-    write_csv_extract(main, path)
-    return read_csv_extract(spark, path, main.schema)
+    """The main table as a CSV extract."""
+    return csv_extract(Dataset(spark, root).main_published, "main_csv")
 
 
 EXPORT_MAIN_CSV_SQL = ENRICH_GRANTS_SQL
 
 
+def export_goal_long_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The table of grants by goal as a CSV extract."""
+    ds = Dataset(spark, root)
+    return csv_extract(stages.sorted_goal_long(stages.goal_long(ds.tagged, ds.lookups.goal_names)), "goal_long_csv")
+
+
+def export_index_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The adequacy index as a CSV extract."""
+    ds = Dataset(spark, root)
+    return csv_extract(index_of(ds.for_index, ds.lookups.country_codes), "index_csv")
+
+
 LOAD_GRANTS_SQL = f"""{q.WITH_LOADED}
 SELECT * FROM loaded"""

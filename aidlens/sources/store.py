@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aidlens.session import run_folder
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.StringType()),
@@ -39,6 +41,18 @@ COMMIT_SCHEMA = T.StructType(
 COMMITS_READ_SCHEMA = T.StructType(COMMIT_SCHEMA.fields + [T.StructField("commit", T.StringType())])
 
 
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a new folder of the shared folder and read it back.
+
+    Cuts the lineage (a lost executor costs no recomputation of what is
+    written), and shows Spark the table's true size when it plans joins.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Published:
     version: str
@@ -55,16 +69,21 @@ class TableStore:
         return f"{self.root}/versions/{version}/{table}"
 
     def publish(self, tables: Mapping[str, DataFrame], fmt: str = "parquet",
-                writer_options: Mapping[str, str] | None = None, count_rows: bool = True) -> Published:
+                writer_options: Mapping[str, str] | None = None, count_rows: bool = True,
+                reports: Callable[[dict[str, DataFrame]], Mapping[str, DataFrame]] | None = None) -> Published:
         """Write all tables as one new version, then commit it.
 
+        ``reports`` makes further tables of the same version from the ones just
+        written, which it gets by name.
+
         With ``count_rows`` the commit record carries each table's row count,
         read back from the written files.
         """
         stamp = f"{time.time_ns():020d}"
         version = f"{stamp}-{uuid.uuid4().hex[:12]}"
         paths, counts = {}, {}
-        for name, df in tables.items():
+
+        def write(name: str, df: DataFrame) -> None:
             path = self._version_path(version, name)
             w = df.write.mode("errorifexists").format(fmt)
             for k, v in (writer_options or {}).items():
@@ -72,8 +91,15 @@ class TableStore:
             w.save(path)
             paths[name] = path
             counts[name] = self._count(path, fmt, df.schema, writer_options) if count_rows else None
+
+        for name, df in tables.items():
+            write(name, df)
+        if reports:
+            written = {name: self.read(name, df.schema, fmt, writer_options, version) for name, df in tables.items()}
+            for name, df in reports(written).items():
+                write(name, df)
         record = self.spark.createDataFrame(
-            [(version, name, fmt, counts[name]) for name in tables], COMMIT_SCHEMA
+            [(version, name, fmt, counts[name]) for name in paths], COMMIT_SCHEMA
         )
         record.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/commits/commit={version}")
         return Published(version, paths, counts)

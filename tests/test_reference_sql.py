@@ -18,6 +18,8 @@ CASES = {
     "adequacy_index_published": (st.adequacy_index_job, ix.ADEQUACY_INDEX_SQL),
     "refresh_dashboard_tables": (st.refresh_dashboard_tables, st.REFRESH_DASHBOARD_TABLES_SQL),
     "export_main_csv": (st.export_main_csv, st.EXPORT_MAIN_CSV_SQL),
+    "export_goal_long_csv": (st.export_goal_long_csv, st.GOAL_LONG_TABLE_SQL),
+    "export_index_csv": (st.export_index_csv, ix.ADEQUACY_INDEX_SQL),
     "parse_commitments": (fields.parse_commitments, fields.PARSE_COMMITMENTS_SQL),
     "duration_years": (fields.duration_years, fields.DURATION_YEARS_SQL),
     "year_fields": (fields.year_fields, fields.YEAR_FIELDS_SQL),
