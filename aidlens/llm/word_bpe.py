@@ -33,7 +33,8 @@ from aidlens.llm.tables import corpus_table
 #: Characters that separate words; nothing is encoded across them.
 SPACES = "\t\n\x0b\x0c\r \x85\xa0  -     　"
 SHORT_WORD = 256
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 150_000
+ROWS_AT_ONCE = 1_000
 ENCODED = "n_tokens long, ids string, tokens string"
 DIGESTS = "n_tokens long, ids_sha256 string, decoded_sha256 string"
 NO_MERGE = 1 << 60
@@ -168,15 +169,20 @@ def encoded(text: Column, tokenizer_path: str, digests: bool = False) -> Column:
     """
     spec = read_tokenizer(tokenizer_path)
 
+    columns = [c.split()[0] for c in (DIGESTS if digests else ENCODED).split(", ")]
+
+    def row(bpe: WordBpe, text: str) -> tuple[int, str, str]:
+        ids, tokens = bpe.encode(text)
+        count = ids.count(" ") + 1 if ids else 0
+        if digests:
+            ids, tokens = (hashlib.sha256(s.encode()).hexdigest() for s in (ids, tokens))
+        return count, ids, tokens
+
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         bpe = loaded(spec)
         for texts in batches:
-            pairs = [bpe.encode(t or "") for t in texts]
-            counts = [ids.count(" ") + 1 if ids else 0 for ids, _ in pairs]
-            if digests:
-                pairs = [tuple(hashlib.sha256(s.encode()).hexdigest() for s in p) for p in pairs]
-            columns = [c.split()[0] for c in (DIGESTS if digests else ENCODED).split(", ")]
-            yield pd.DataFrame({columns[0]: counts, columns[1]: [p[0] for p in pairs], columns[2]: [p[1] for p in pairs]})
+            for at in range(0, len(texts), ROWS_AT_ONCE):
+                yield pd.DataFrame([row(bpe, t or "") for t in texts[at : at + ROWS_AT_ONCE]], columns=columns)
 
     encode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
     return F.pandas_udf(encode, DIGESTS if digests else ENCODED)(text)
