@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aidlens.functions.numeric import money, money_sum
 from aidlens.functions.parsing import GOAL_COUNT
@@ -93,6 +94,27 @@ def column_completeness(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return long.select("column_name", "non_null", pct(F.col("non_null"), F.col("_total")).alias("pct_non_null"))
 
 
+def column_contents(df: DataFrame, table_name: str) -> DataFrame:
+    """What each column of a table holds: rows, filled values, characters of text and total of numbers.
+
+    All columns are counted in one pass; the single result row is then turned into one row per column.
+    """
+    entries = []
+    for place, field in enumerate(df.schema.fields, 1):
+        c = F.col(f"`{field.name}`")
+        text, number = isinstance(field.dataType, T.StringType), isinstance(field.dataType, T.NumericType)
+        entries.append(F.struct(
+            F.lit(place).alias("position"),
+            F.lit(field.name).alias("column_name"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count(c).alias("filled"),
+            (F.coalesce(F.sum(F.length(c)), F.lit(0)) if text else F.lit(None)).cast("bigint").alias("characters"),
+            (F.sum(c) if number else F.lit(None)).cast("double").alias("total"),
+        ))
+    counts = df.agg(F.array(*entries).alias("_columns"))
+    return counts.select(F.lit(table_name).alias("table_name"), F.explode("_columns").alias("_c")).select("table_name", "_c.*")
+
+
 def duration_histogram(df: DataFrame, n: int = 15, col: str = "duration_years") -> DataFrame:
     """Row counts of the n smallest distinct durations (not the most frequent)."""
     return (

@@ -9,6 +9,7 @@ same version.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from aidlens.operators.index import highest_burden, index_summary
 from aidlens.plans import stages
 from aidlens.plans.dataset import Dataset
 from aidlens.session import run_folder, shared_dir
-from aidlens.sources.extracts import read_csv_extract, write_csv_extract
+from aidlens.sources.extracts import CSV_OPTIONS, read_csv_extract, write_csv_extract
 from aidlens.sources.grants import load_grants
 from aidlens.sources.store import TableStore, stored
 
@@ -270,5 +271,23 @@ def export_index_csv(spark: SparkSession, root: str) -> DataFrame:
     return csv_extract(index_of(ds.for_index, ds.lookups.country_codes), "index_csv")
 
 
+def dashboard_tables(ds: Dataset) -> dict[str, DataFrame]:
+    """The four dashboard tables in export order."""
+    return {
+        MAIN_TABLE: ds.main_published.select(*MAIN_COLUMNS),
+        LONG_TABLE: stages.sorted_goal_long(stages.goal_long(ds.tagged, ds.lookups.goal_names)),
+        INDEX_TABLE: index_of(ds.for_index, ds.lookups.country_codes),
+        TIMELINE_TABLE: ds.lookups.timeline_events,
+    }
+
+
+def export_dashboard_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the four dashboard tables together as CSV extracts and describe each column as read back."""
+    tables = dashboard_tables(Dataset(spark, root))
+    published = default_store(spark, "dashboard_csv").publish(tables, "csv", CSV_OPTIONS, count_rows=False)
+    extracts = [reports.column_contents(read_csv_extract(spark, published.paths[name], table.schema), name) for name, table in tables.items()]
+    return reduce(DataFrame.unionByName, extracts)
+
+
 LOAD_GRANTS_SQL = f"""{q.WITH_LOADED}
 SELECT * FROM loaded"""

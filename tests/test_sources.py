@@ -174,3 +174,17 @@ def test_parquet_files_may_lack_optional_columns(spark, scratch_dir):
     spark.createDataFrame([("Kenya", "2022", "6.1", 2.5, "Water", 2.0)], names + ", nutrition double").write.mode("append").parquet(folder)
     got = load_grants(spark, folder).select("country", "nutrition").collect()
     assert sorted(map(tuple, got)) == [("India", None), ("Kenya", 2.0)]
+
+
+def test_dashboard_extracts_keep_every_value(spark, odd_dir):
+    from aidlens.operators.reports import column_contents
+    from aidlens.plans import stage_jobs
+    from aidlens.plans.dataset import Dataset
+
+    found = {(r.table_name, r.column_name): r for r in stage_jobs.export_dashboard_extracts(spark, odd_dir).collect()}
+    for name, table in stage_jobs.dashboard_tables(Dataset(spark, odd_dir)).items():
+        for want in column_contents(table, name).collect():
+            got = found.pop((name, want.column_name))
+            assert got[:-1] == want[:-1]
+            assert got.total == pytest.approx(want.total)
+    assert not found
