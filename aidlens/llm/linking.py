@@ -15,6 +15,17 @@ BLOCK = 256
 BUNDLE_ROWS = 4_000
 
 
+def smallest_reached(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every row and column of a Boolean matrix, the smallest id that its links reach over any number of steps."""
+    none = np.iinfo(np.int64).max
+    while True:
+        found = np.minimum(columns, np.where(linked, rows[:, None], none).min(0))
+        moved = np.minimum(rows, np.where(linked, found, none).min(1))
+        if (moved == rows).all():
+            return moved, found
+        rows, columns = moved, found
+
+
 def compare_in_groups(rows: DataFrame, linked: Callable[[list, list], np.ndarray], block: int = BLOCK) -> DataFrame:
     """Compare all rows of each group with each other, without emitting the pairs.
 
@@ -22,7 +33,8 @@ def compare_in_groups(rows: DataFrame, linked: Callable[[list, list], np.ndarray
     two lists of payloads and returns their Boolean matrix.  A large group is dealt
     into parts, and every two parts meet in a task of their own, so no task grows
     with a group.  Returns (id, other, n): ``n`` is the weight of the rows that
-    ``id`` is linked to in one such meeting, ``other`` the smallest id among them.
+    ``id`` is linked to in one such meeting, ``other`` the smallest id that links
+    reach from it there, so that what is connected in a meeting stays connected.
     """
     sizes = rows.groupBy("grp").count().where("count > 1").select(F.col("grp").alias("_grp"), F.ceil(F.col("count") / block).alias("_parts"))
     dealt = rows.join(sizes, F.col("grp") == F.col("_grp")).withColumn("_part", F.pmod(F.xxhash64("id"), "_parts"))
@@ -45,12 +57,14 @@ def compare_in_groups(rows: DataFrame, linked: Callable[[list, list], np.ndarray
                     continue
                 found = linked(payloads[left], payloads[right])
                 if alone[a]:
+                    found = found | found.T  # rounding may differ between the two halves
                     np.fill_diagonal(found, False)
-                for own, others, matrix in ((left, right, found), *(() if alone[a] else ((right, left, found.T),))):
+                if not found.any():
+                    continue
+                ends = smallest_reached(found, ids[left], ids[right])
+                for own, others, matrix, reached in ((left, right, found, ends[0]), *(() if alone[a] else ((right, left, found.T, ends[1]),))):
                     some = matrix.any(1)
-                    if some.any():
-                        smallest = np.where(matrix[some], ids[others], np.iinfo(np.int64).max).min(1)
-                        out.append(pd.DataFrame({"id": ids[own][some], "other": smallest, "n": matrix[some] @ weights[others]}))
+                    out.append(pd.DataFrame({"id": ids[own][some], "other": reached[some], "n": matrix[some] @ weights[others]}))
         return pd.concat(out) if out else pd.DataFrame({"id": [], "other": [], "n": []}, dtype="int64")
 
     bundles = max(1, total // BUNDLE_ROWS)
