@@ -1,10 +1,12 @@
 """Main text of web pages, with each site's template removed.
 
-Element subtrees outside a page's article are hashed, tags and text together,
-and counted per host by Spark.  A subtree that recurs on many pages of its host is
-template and is deleted wherever it stands.  Menus, footers, adverts, forms and
-the like are left out by their element, role or class as well, since a small site
-has too few pages to show what recurs.
+Element subtrees outside a page's article are hashed, tags and text together, and counted per host by
+Spark.
+A subtree that recurs on many pages of its host is template and is deleted wherever
+it stands.  Menus, footers, adverts, forms and the like are left out by their
+element, role or class as well, since a small site has too few pages to show what
+recurs.  A class does not leave out an element that holds the page's article or,
+where none is marked, most of the page's text.
 """
 
 from __future__ import annotations
@@ -23,9 +25,12 @@ from aidlens.llm.tables import corpus_table, stored
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 LEFT_OUT = frozenset("head nav header footer aside form script style noscript template iframe svg button select textarea dialog menu".split())
 LEFT_OUT_ROLES = frozenset("navigation banner contentinfo complementary search alert dialog form".split())
-LEFT_OUT_CLASSES = re.compile(
-    r"(^|[\s_-])(ads?|advert\w*|sponsor\w*|promo\w*|nav\w*|menu|sidebar|footer|cookies?|consent|notice|banner|popup|newsletter"
-    r"|comments?|disqus\w*|share|social|breadcrumbs?)($|[\s_-])", re.I)
+TELLING = (r"(?:ads?|adverts?|advertisements?|advertising|sponsors?|sponsored|promos?|promotions?|promoted|nav|navbar|navigation|menu|sidebar|footer"
+           r"|cookies?|consent|notice|banner|popup|newsletter|comments?|disqus|share|sharing|social|breadcrumbs?)")
+PLACES = (r"(?:site|page|main|global|primary|secondary|top|bottom|left|right|box|bar|list|links?|items?|buttons?|icons?|widget|container|wrapper|wrap"
+          r"|section|area|block|slot|unit|signup|form|thread|media|\d+)")
+#: Whole names: "site-footer" and "cookie-banner", but neither "no-sidebar" nor "share-price".
+LEFT_OUT_CLASSES = re.compile(rf"(?<!\S)(?:{PLACES}[_-]+)*{TELLING}(?:[_-]+(?:{TELLING}|{PLACES}))*(?!\S)", re.I)
 BLOCKS = frozenset("""address article blockquote body caption dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr html li
     main ol p pre section summary table tbody td tfoot th thead tr ul header footer nav aside form""".split())
 MAIN = frozenset(("article", "main"))
@@ -36,20 +41,25 @@ LEAST_SHARE = 0.1
 class PageParser(HTMLParser):
     """Collects text blocks and the hashes of the subtrees around each.
 
-    ``blocks`` holds [text pieces, subtrees around it, in an article]; a subtree is
-    a mutable [hash, tag, left out, in an article].
+    ``blocks`` holds [text pieces, subtrees around it, in an article], and a piece
+    (text, innermost subtree around it that its class may leave out).  A subtree is a
+    mutable [hash, tag, left out, in an article, length of its text, that innermost
+    subtree, the next one further out, whether it stays].
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.open: list[list] = []
-        self.trees: list[list] = []
-        self.blocks: list[tuple[list[str], tuple, bool]] = []
+        self.articles: list[list] = []
+        self.named: list[list] = []
+        self.length = 0
+        self.blocks: list[tuple[list[tuple[str, list | None]], tuple, bool]] = []
         self.fresh = True
         self.feed(html)
         self.close()
         while self.open:
             self._shut()
+        self._keep_main_part()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in BLOCKS:
@@ -68,12 +78,17 @@ class PageParser(HTMLParser):
                 self.handle_data(" ")
             return
         known = dict(attrs)
-        above = self.open[-1] if self.open else [0, "", False, False]
+        above = self.open[-1] if self.open else [0, "", False, False, 0, None]
         article = above[3] or tag in MAIN
         # A page's header inside its article is the article's own heading.
-        out = above[2] or (tag in LEFT_OUT and not (tag == "header" and above[3])) or known.get("role") in LEFT_OUT_ROLES or bool(
-            tag not in ("html", "body", *MAIN) and LEFT_OUT_CLASSES.search(f"{known.get('class') or ''} {known.get('id') or ''}"))
-        self.open.append([zlib.crc32(f"{tag} {known.get('class')}".encode("utf-8", "replace")), tag, out, article])
+        out = above[2] or (tag in LEFT_OUT and not (tag == "header" and above[3])) or known.get("role") in LEFT_OUT_ROLES
+        tree = [zlib.crc32(f"{tag} {known.get('class')}".encode("utf-8", "replace")), tag, out, article, 0, above[5], above[5], False]
+        if tag in MAIN:
+            self.articles.append(tree)
+        elif tag not in ("html", "body") and any(known.get(k) and LEFT_OUT_CLASSES.search(known[k]) for k in ("class", "id")):
+            tree[5] = tree
+            self.named.append(tree)
+        self.open.append(tree)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -86,11 +101,29 @@ class PageParser(HTMLParser):
         tree = self.open.pop()
         if tree[1] in BLOCKS:
             self.fresh = True
-            self.trees.append(tree)
         if self.open:
             self.open[-1][0] = hash((self.open[-1][0], tree[0]))
+            self.open[-1][4] += tree[4]
         return tree[1]
 
+    def _keep_main_part(self) -> None:
+        """Let those subtrees stay, whatever their class, that hold the longest article or, without one, most of the text."""
+        article = max(self.articles, key=lambda t: t[4], default=None)
+        if article and article[4]:
+            around = article[5]
+            while around:
+                around[7] = True
+                around = around[6]
+        else:
+            for tree in self.named:
+                tree[7] = 2 * tree[4] > self.length
+
+    @staticmethod
+    def _stays(named: list | None) -> bool:
+        while named and named[7]:
+            named = named[6]
+        return named is None
+
     def handle_data(self, data: str) -> None:
         above = self.open[-1] if self.open else None
         if above:
@@ -100,15 +133,20 @@ class PageParser(HTMLParser):
         if self.fresh:
             self.blocks.append(([], tuple(t for t in self.open if t[1] in BLOCKS and not t[3]), bool(above and above[3])))
             self.fresh = False
-        self.blocks[-1][0].append(data)
+        self.blocks[-1][0].append((data, above and above[5]))
+        if not data.isspace():
+            self.length += len(data)
+            if above:
+                above[4] += len(data)
 
     def template_candidates(self) -> list[int]:
         """Hashes of subtrees that could be template: those outside the article that hold kept text."""
-        return list({tree[0] for _, around, _ in self.blocks for tree in around if tree[1] not in ("html", "body")})
+        return list({tree[0] for pieces, around, _ in self.blocks if any(self._stays(named) and not data.isspace() for data, named in pieces)
+                     for tree in around if tree[1] not in ("html", "body")})
 
-    def text(self, templates: frozenset[int]) -> str:
+    def text(self, templates: frozenset[int] = frozenset()) -> str:
         """Kept blocks in page order; those of the article alone if the page marks one."""
-        found = [(" ".join("".join(pieces).split()), article) for pieces, around, article in self.blocks
+        found = [(" ".join("".join(data for data, named in pieces if self._stays(named)).split()), article) for pieces, around, article in self.blocks
                  if not any(tree[0] in templates for tree in around)]
         marked = any(text and article for text, article in found)
         return "\n".join(text for text, article in found if text and (article or not marked))
