@@ -1,7 +1,7 @@
 """Main text of web pages, with each site's template removed.
 
 Element subtrees outside a page's article are hashed, tags and text together, and counted per host by
-Spark.
+Spark, once for each distinct text, so that copies of a page do not make it template.
 A subtree that recurs on many pages of its host is template and is deleted wherever
 it stands.  Menus, footers, adverts, forms and the like are left out by their
 element, role or class as well, since a small site has too few pages to show what
@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,8 @@ BLOCKS = frozenset("""address article blockquote body caption dd details div dl
 MAIN = frozenset(("article", "main"))
 LEAST_PAGES = 5
 LEAST_SHARE = 0.1
+MANY_PAGES = 2_000
+COUNTED = "content long, trees array<long>"
 
 
 class PageParser(HTMLParser):
@@ -153,30 +156,35 @@ class PageParser(HTMLParser):
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-              least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
+              least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE, many_pages: int = MANY_PAGES) -> DataFrame:
     """(page_id, url, text) for every page; null or empty html gives the empty text.
 
     A subtree is template if it recurs on ``least_pages`` pages of its host and on
-    ``least_share`` of them.  Paragraphs of an article stay, even if many pages quote them.
+    ``least_share`` of them, or on ``many_pages`` however large the host is.  Pages with
+    the same text count as one.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^\w+://([^/?#]+)", 1)), F.lit(""))
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
 
-    def candidates(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def candidates(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for htmls in batches:
-            yield pd.Series([PageParser(h or "").template_candidates() for h in htmls])
+            pages = [PageParser(h or "") for h in htmls]
+            yield pd.DataFrame({"content": [xxhash.xxh64_intdigest(p.text().encode("utf-8", "replace")) - 2**63 for p in pages],
+                                "trees": [p.template_candidates() for p in pages]})
 
     def extract(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for htmls, templates in batches:
             yield pd.Series([PageParser(h or "").text(frozenset(() if t is None else t)) for h, t in zip(htmls, templates, strict=True)])
 
-    candidates.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
+    candidates.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
     extract.__annotations__ = {"batches": Iterator[tuple[pd.Series, pd.Series]], "return": Iterator[pd.Series]}
-    sizes = rows.groupBy("host").agg(F.count("*").alias("pages"))
-    trees = rows.select("host", F.explode(F.pandas_udf(candidates, "array<long>")("html")).alias("tree"))
-    common = trees.groupBy("host", "tree").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
+    # A page's own text is counted as the subtree null, which gives the number of distinct pages.
+    counted = rows.select("host", F.pandas_udf(candidates, COUNTED)("html").alias("c"))
+    trees = counted.select("host", "c.content", F.explode(F.concat(F.array(F.lit(None).cast("long")), "c.trees")).alias("tree")).distinct()
+    common = stored(trees.groupBy("host", "tree").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages), "page-subtrees")
+    sizes = common.where("tree is null").select("host", F.col("n").alias("pages"))
     templates = stored(
-        common.join(sizes, "host").where(F.col("n") >= F.col("pages") * least_share)
+        common.where("tree is not null").join(sizes, "host").where((F.col("n") >= F.col("pages") * least_share) | (F.col("n") >= many_pages))
         .groupBy("host").agg(F.collect_list("tree").alias("templates")), "page-templates")
     return rows.join(templates, "host", "left").select(
         "page_id", "url", F.pandas_udf(extract, "string")("html", "templates").alias("text"))
