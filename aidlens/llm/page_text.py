@@ -1,6 +1,6 @@
 """Main text of web pages, with each site's template removed.
 
-Element subtrees outside a page's article are hashed, tags and text together, and counted per host by
+Element subtrees are hashed, tags and text together, and counted per host by
 Spark, once for each distinct text, so that copies of a page do not make it template.
 A subtree that recurs on many pages of its host is template and is deleted wherever
 it stands.  Menus, footers, adverts, forms and the like are left out by their
@@ -134,7 +134,7 @@ class PageParser(HTMLParser):
         if above and above[2]:
             return
         if self.fresh:
-            self.blocks.append(([], tuple(t for t in self.open if t[1] in BLOCKS and not t[3]), bool(above and above[3])))
+            self.blocks.append(([], tuple(t for t in self.open if t[1] in BLOCKS), bool(above and above[3])))
             self.fresh = False
         self.blocks[-1][0].append((data, above and above[5]))
         if not data.isspace():
@@ -143,15 +143,15 @@ class PageParser(HTMLParser):
                 above[4] += len(data)
 
     def template_candidates(self) -> list[int]:
-        """Hashes of subtrees that could be template: those outside the article that hold kept text."""
+        """Hashes of subtrees that could be template: those that hold kept text."""
         return list({tree[0] for pieces, around, _ in self.blocks if any(self._stays(named) and not data.isspace() for data, named in pieces)
                      for tree in around if tree[1] not in ("html", "body")})
 
     def text(self, templates: frozenset[int] = frozenset()) -> str:
-        """Kept blocks in page order; those of the article alone if the page marks one."""
+        """Kept blocks in page order; those of articles alone if they hold most of what is kept."""
         found = [(" ".join("".join(data for data, named in pieces if self._stays(named)).split()), article) for pieces, around, article in self.blocks
                  if not any(tree[0] in templates for tree in around)]
-        marked = any(text and article for text, article in found)
+        marked = 2 * sum(len(text) for text, article in found if article) > sum(len(text) for text, _ in found)
         return "\n".join(text for text, article in found if text and (article or not marked))
 
 
