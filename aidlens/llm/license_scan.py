@@ -2,41 +2,67 @@
 
 Templates are cut into runs of words; of every window of run hashes the smallest
 is kept, in an index from hash to template and position.  Runs
-of a document that hit the index name a template and a diagonal.  Around each
-such diagonal, the words of document and template are aligned within a band, which
-gives the share of the template that is matched and where it stands.
+of a document that hit the index name a template and a diagonal.  Hits on
+neighbouring diagonals are chained, so that inserted or missing lines do not end a
+text.  Along each chain, the words of document and template are aligned within a
+band, which gives the share of the template that is matched and where it stands.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from functools import lru_cache
+from importlib.resources import files
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidlens.llm.tables import corpus_table
 
-#: Notices by which works state their licence, and the opening of the licences' own texts.
-TEMPLATES = {
+GNU_HEADER = (
+    "{0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1}General Public License as published by "
+    "the Free Software Foundation, either version {2} of the License, or (at your option) any later version. {0} is distributed in the hope "
+    "that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR "
+    "PURPOSE. See the GNU {1}General Public License for more details.")
+#: Notices by which works state their licence, the headers of their files, and the openings of texts that are often quoted alone.
+NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "MIT": "Released under the MIT License",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-                "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
-                "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
-    "BSD-text": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
-                "following conditions are met",
+    "Apache-2.0-header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the "
+                         "License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable "
+                         "law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES "
+                         "OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and "
+                         "limitations under the License.",
+    "GPL-2.0-header": GNU_HEADER.format("This program", "", "2"),
+    "GPL-3.0-header": GNU_HEADER.format("This program", "", "3"),
+    "LGPL-2.1-header": GNU_HEADER.format("This library", "Lesser ", "2.1"),
+    "LGPL-3.0-header": GNU_HEADER.format("This program", "Lesser ", "3"),
+    "AGPL-3.0-header": GNU_HEADER.format("This program", "Affero ", "3"),
+    "MPL-2.0-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed "
+                      "with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    "MIT-opening": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+                   "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+                   "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software",
+    "BSD-opening": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+                   "following conditions are met",
 }
+#: The whole terms of each licence, without the advice on how to apply them.
+TEXTS = {f"{f.name.removesuffix('.txt')}-text": f.read_text("utf-8") for f in files("aidlens.llm").joinpath("licenses").iterdir() if f.name.endswith(".txt")}
+TEMPLATES = NOTICES | TEXTS
 RUN_WORDS = 3
 WINDOW = 2
 BAND = 4
 LEAST_COVERAGE = 0.8
+#: Words that may be inserted or missing between two hits of one text, and how many earlier hits are tried across diagonals.
+REACH = 200
+EARLIER = 64
 WORD = re.compile(r"\w+")
 SPAN = "array<struct<license:string,coverage:double,start:int,end:int>>"
 
@@ -48,47 +74,95 @@ def fingerprints(words: list[str]) -> list[tuple[int, int]]:
     return [(runs[i], i) for i in sorted(kept)]
 
 
-def align(text: list[str], template: list[str], diagonal: int) -> tuple[float, int, int]:
-    """Longest common subsequence within ``BAND`` of the diagonal: its share of the template, first and last matched word."""
-    best: dict[int, tuple[int, int, int]] = {}  # offset from the diagonal: matched, first, last
-    for j, word in enumerate(template):
-        row: dict[int, tuple[int, int, int]] = {}
-        for d in range(-BAND, BAND + 1):
-            i = j + diagonal + d
-            found = max(best.get(d + 1, (0, -1, -1)), row.get(d - 1, (0, -1, -1)), key=lambda x: x[0])
-            if 0 <= i < len(text) and text[i] == word:
-                n, first, _ = best.get(d, (0, -1, -1))
-                if n + 1 > found[0]:
-                    found = (n + 1, i if n == 0 else first, i)
-            elif best.get(d, (0,))[0] > found[0]:
-                found = best[d]
-            row[d] = found
-        best = row
-    matched, first, last = max(best.values(), key=lambda x: (x[0], -x[2]))
-    return matched / len(template), first, last
+def chains(hits: list[tuple[int, int]], least: int) -> list[list[tuple[int, int]]]:
+    """Hits (place in text, place in template) joined in rising order, best chains first; a change of diagonal costs one hit."""
+    hits, score, back, latest = sorted(hits), [], [], {}
+    for k, (i, at) in enumerate(hits):
+        best, via = 1, latest.get(i - at, -1)
+        apart = i - hits[via][0] if via >= 0 else REACH + 1
+        if apart <= REACH:
+            best = score[via] + 1
+        else:
+            via = -1
+        if apart > 2 * BAND:
+            for j in range(k - 1, max(-1, k - 1 - EARLIER), -1):
+                if score[j] > best and 0 < i - hits[j][0] <= REACH and 0 < at - hits[j][1] <= REACH:
+                    best, via = score[j], j
+        score.append(best)
+        back.append(via)
+        latest[i - at] = k
+    used, found = set(), []
+    for k in sorted(range(len(hits)), key=lambda k: -score[k]):
+        chain = []
+        while k >= 0 and k not in used:
+            used.add(k)
+            chain.append(hits[k])
+            k = back[k]
+        if len(chain) >= least:
+            found.append(chain[::-1])
+    return found
+
+
+def align(text: list[str], template: list[str], chain: list[tuple[int, int]]) -> tuple[int, int, int]:
+    """Longest common subsequence within ``BAND`` of the chain's diagonals: matched words, first and last of them in the text."""
+    result, ends, firsts = (0, -1, -1), [], []
+    (i, at), (last_i, last_at), following = chain[0], chain[-1], 0
+    for i in range(max(0, i - at - BAND), min(len(text), last_i - last_at + len(template) + BAND)):
+        while following < len(chain) and chain[following][0] <= i:
+            following += 1
+        near = {i - x + y for x, y in chain[max(0, following - 1) : following + 1]}
+        places = {j for middle in near for j in range(max(0, middle - BAND), min(len(template), middle + BAND + 1)) if template[j] == text[i]}
+        for j in sorted(places, reverse=True):
+            n = bisect_left(ends, j)
+            first = firsts[n - 1] if n else i
+            if n == len(ends):
+                ends.append(j)
+                firsts.append(first)
+                result = (n + 1, first, i)
+            elif j < ends[n]:
+                ends[n], firsts[n] = j, first
+    return result
+
+
+@lru_cache(maxsize=4)
+def indexed(templates: tuple[tuple[str, str], ...]) -> tuple[dict, dict, dict, set]:
+    """Words of each template, hits that a chain needs, the index of fingerprints, and the words that can begin a hit."""
+    words = {name: WORD.findall(t.lower()) for name, t in templates}
+    index, least, openings = defaultdict(list), {}, set()
+    for name, template in words.items():
+        kept = fingerprints(template)
+        least[name] = max(1, len(kept) // 20)
+        for value, at in kept:
+            index[value].append((name, at))
+            openings.add(template[at])
+    return words, least, dict(index), openings
 
 
 def license_spans(text: Column, templates: Mapping[str, str] = TEMPLATES, least: float = LEAST_COVERAGE) -> Column:
     """Licence texts in a document: name, matched share of the template, start and end in characters. Null counts as empty."""
-    words = {name: WORD.findall(t.lower()) for name, t in templates.items()}
-    index: dict[int, list[tuple[str, int]]] = defaultdict(list)
-    for name, template in words.items():
-        for value, at in fingerprints(template):
-            index[value].append((name, at))
-    # Only runs that begin with a word beginning a template's run can hit the index.
-    openings = {template[at] for template in words.values() for _, at in fingerprints(template)}
+    known = tuple(templates.items())
 
     def scan(text: str) -> list[tuple[str, float, int, int]]:
+        words, needed, index, openings = indexed(known)
         found = list(WORD.finditer(text))
         own = [m[0].lower() for m in found]
-        diagonals = {(name, i - at) for i, w in enumerate(own) if w in openings and i + RUN_WORDS <= len(own)
-                     for name, at in index.get(zlib.crc32(" ".join(own[i : i + RUN_WORDS]).encode("utf-8", "replace")), ())}
-        spans: dict[tuple[str, int], tuple[str, float, int, int]] = {}
-        for name, diagonal in sorted(diagonals):
-            share, first, last = align(own, words[name], diagonal)
-            if share >= least:
-                spans[name, first] = (name, share, found[first].start(), found[last].end())
-        return sorted(spans.values(), key=lambda s: s[2:])
+        hits = defaultdict(list)
+        for i, w in enumerate(own):
+            if w in openings and i + RUN_WORDS <= len(own):
+                for name, at in index.get(zlib.crc32(" ".join(own[i : i + RUN_WORDS]).encode("utf-8", "replace")), ()):
+                    hits[name].append((i, at))
+        spans = []
+        for name, places in hits.items():
+            for chain in chains(places, needed[name]) if len(places) >= needed[name] else ():
+                matched, first, last = align(own, words[name], chain)
+                if matched >= least * len(words[name]):
+                    spans.append((matched, matched / len(words[name]), name, first, last))
+        # Of texts inside each other, such as a licence and its opening, the one with most words matched counts.
+        kept: list[tuple] = []
+        for span in sorted(spans, key=lambda s: (-s[0], -s[1], s[2:])):
+            if not any(k[3] <= span[3] and span[4] <= k[4] for k in kept):
+                kept.append(span)
+        return sorted(((name, share, found[first].start(), found[last].end()) for _, share, name, first, last in kept), key=lambda s: s[2:])
 
     def scan_all(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
