@@ -51,6 +51,37 @@ def funding_kpis(main: DataFrame) -> DataFrame:
     )
 
 
+FILTERS = ("year_clean", "region_macro", "sector_description", "organization_name")
+
+
+def filter_cube(main: DataFrame) -> DataFrame:
+    """The headline row of :func:`funding_kpis` for every choice of the four filters.
+
+    A filter is off (null) or set to one value; rows without a value match only while
+    that filter is off.  Grants are first added up to cells of equal filter values and
+    country, so the sixteen groupings go over the cells and read the grants once.  One
+    empty cell keeps the row with all filters off when there are no grants.
+    """
+    cells = main.groupBy(*FILTERS, "country_iso3").agg(
+        F.sum(money("usd_disbursements_defl")).alias("_funding"), F.count(F.lit(1)).alias("_grants"))
+    nothing = main.sparkSession.createDataFrame([(0,)], "_grants bigint")
+    cells = cells.unionByName(nothing, allowMissingColumns=True)
+    # Grouping empties the filter columns, so the figures come from copies.
+    cells = cells.withColumns({"_year": F.col("year_clean"), "_donor": F.col("organization_name")})
+    cube = cells.cube(*FILTERS).agg(
+        F.sum("_funding").cast("double").alias("funding"),
+        F.sum("_grants").alias("grants"),
+        F.count_distinct("country_iso3").alias("countries"),
+        F.count_distinct("_donor").alias("donors"),
+        F.min("_year").alias("first_year"),
+        F.max("_year").alias("last_year"),
+        *[F.grouping(c).alias(f"_off_{c}") for c in FILTERS],
+    )
+    for c in FILTERS:
+        cube = cube.where((F.col(f"_off_{c}") == 1) | F.col(c).isNotNull())
+    return cube.drop(*[f"_off_{c}" for c in FILTERS])
+
+
 def funding_by_country(main: DataFrame) -> DataFrame:
     return main.where(F.col("country_iso3").isNotNull()).groupBy("country_iso3").agg(*funding_aggs())
 

@@ -132,6 +132,30 @@ def adequacy_index(
     return out.orderBy("year_clean", "country", sector) if ordered else out
 
 
+def funding_shortfall(grants_clean: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """What each country lacks in each sector to its proportional share, most urgent first.
+
+    The expected amount ``C x S / G`` is the one at which the index is 1.  The index
+    only has cells that got funding; here every country with funding meets every funded
+    sector of its year, so a sector that got nothing shows its whole expected amount.
+    Names that share a code are one country; names without one count in S and G only.
+    """
+    cells = cell_funding(eligible_rows(grants_clean), country_codes).groupBy(
+        "year_clean", "country_iso3", "sector_description").agg(F.sum("cs_funding").alias("_cs"))
+    countries = cells.where(F.col("country_iso3").isNotNull()).groupBy("year_clean", "country_iso3").agg(F.sum("_cs").alias("_c"))
+    sectors = cells.groupBy("year_clean", "sector_description").agg(F.sum("_cs").alias("_s")).withColumn(
+        "_g", F.sum("_s").over(Window.partitionBy("year_clean")))
+    funded = sectors.where((F.col("_s") > 0) & (F.col("_g") > 0))
+    places = countries.where(F.col("_c") > 0).join(funded, "year_clean").join(
+        cells, ["year_clean", "country_iso3", "sector_description"], "left")
+    c, s, g = (F.col(n).cast("double") for n in ("_c", "_s", "_g"))
+    out = places.select("year_clean", "country_iso3", "sector_description",
+                        F.coalesce(F.col("_cs").cast("double"), F.lit(0.0)).alias("cs_funding"), (c * s / g).alias("expected_funding"))
+    out = out.withColumn("shortfall", F.round(F.col("expected_funding") - F.col("cs_funding"), 6))
+    order = Window.partitionBy("year_clean").orderBy(F.desc("shortfall"), "country_iso3", "sector_description")
+    return out.withColumn("priority", F.row_number().over(order).cast("int"))
+
+
 REGIONAL_COLUMNS = (
     "year_clean", "region_macro", "sector_description", "cs_funding", "c_funding", "s_funding", "g_funding",
     "country_sector_share", "country_total_share", "fai_score", "burden_score", "grant_count",

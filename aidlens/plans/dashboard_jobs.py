@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aidlens.functions import sqltext as q
 from aidlens.operators import dashboard, donors
+from aidlens.operators.cleaning import clean_labels
+from aidlens.operators.medians import unusual_amounts as far_from_median
+from aidlens.operators.similarity import similar_donors as most_alike
 from aidlens.plans.dataset import Dataset
+from aidlens.session import shared_dir
+from aidlens.sources.store import TableStore
 
 # Default view of the sliced dashboard: the two most recent grant years.
 DEFAULT_SLICE_YEARS = (2022, 2023)
@@ -48,6 +53,23 @@ KPIS_FOR_SLICE_SQL = f"""{_M}
 {_KPI_SELECT} WHERE year_clean IN (2022, 2023)"""
 
 
+def filter_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the headline figures for every choice of the dashboard's filters."""
+    store = TableStore(spark, f"{shared_dir(spark)}/aidlens/filter_cube")
+    published = store.publish({"cube": dashboard.filter_cube(Dataset(spark, root).main)}, count_rows=False)
+    return store.read("cube", version=published.version)
+
+
+_CUBE_FILTERS = ", ".join(dashboard.FILTERS)
+FILTER_CUBE_SQL = f"""{_M},
+t AS (SELECT {_CUBE_FILTERS}, {', '.join(f'grouping({c}) AS off_{c}' for c in dashboard.FILTERS)}, {_FUND},
+  CAST(count(DISTINCT country_iso3) AS BIGINT) AS countries, CAST(count(DISTINCT donor) AS BIGINT) AS donors,
+  min(yc) AS first_year, max(yc) AS last_year
+  FROM (SELECT *, organization_name AS donor, year_clean AS yc FROM main_g) GROUP BY CUBE ({_CUBE_FILTERS}))
+SELECT * EXCLUDE ({', '.join(f'off_{c}' for c in dashboard.FILTERS)}) FROM t
+WHERE {' AND '.join(f'(off_{c} = 1 OR {c} IS NOT NULL)' for c in dashboard.FILTERS)}"""
+
+
 def funding_by_country(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.funding_by_country(Dataset(spark, root).main)
 
@@ -272,3 +294,32 @@ SELECT a.year_clean, CAST(count(*) AS BIGINT) AS donors,
   CASE WHEN a.year_clean < (SELECT max(year_clean) FROM a) THEN count(b.organization_name) / count(*) END AS retention_rate
 FROM a LEFT JOIN a b ON b.organization_name = a.organization_name AND b.year_clean = a.year_clean + 1
 GROUP BY a.year_clean"""
+
+
+def similar_donors(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """Candidates for co-funding: the donors whose portfolios are most alike."""
+    return most_alike(Dataset(spark, root).main, n)
+
+
+SIMILAR_DONORS_SQL = f"""{_M},
+c AS (SELECT organization_name AS o, country_iso3 AS i, sector_description AS s, {q.money_sum('usd_disbursements_defl')} AS f
+  FROM main_g WHERE o IS NOT NULL AND i IS NOT NULL AND s IS NOT NULL GROUP BY ALL),
+l AS (SELECT o, sqrt(sum(f * f)) AS len FROM c GROUP BY o),
+p AS (SELECT a.o, b.o AS peer, sum(a.f * b.f) AS dot FROM c a JOIN c b ON a.i = b.i AND a.s = b.s AND a.o <> b.o GROUP BY ALL),
+t AS (SELECT p.o, peer, round(least(dot / (a.len * b.len), 1), 6) AS similarity
+  FROM p JOIN l a ON a.o = p.o JOIN l b ON b.o = peer WHERE a.len > 0 AND b.len > 0)
+SELECT o AS organization_name, CAST(row_number() OVER w AS INTEGER) AS peer_rank, peer AS peer_name, similarity
+FROM t WHERE similarity > 0 WINDOW w AS (PARTITION BY o ORDER BY similarity DESC, peer) QUALIFY peer_rank <= 5"""
+
+
+def unusual_amounts(spark: SparkSession, root: str, factor: float = 100.0) -> DataFrame:
+    """Grants far out of line with their donor's usual amount, often reported in the wrong unit."""
+    grants = Dataset(spark, root).raw.select("row_id", "organization_name", "usd_disbursements_defl")
+    return far_from_median(clean_labels(grants, ("organization_name",)), factor)
+
+
+UNUSUAL_AMOUNTS_SQL = f"""{q.WITH_LOADED},
+c AS (SELECT row_id, {q.clean('organization_name')} AS organization_name, usd_disbursements_defl FROM loaded
+  WHERE usd_disbursements_defl > 0),
+m AS (SELECT *, median(usd_disbursements_defl) OVER (PARTITION BY organization_name) AS donor_median FROM c)
+SELECT *, usd_disbursements_defl / donor_median AS ratio FROM m WHERE ratio >= 100 OR ratio <= 1 / 100"""

@@ -20,6 +20,7 @@ from aidlens.operators.cleaning import (
     clean_labels,
 )
 from aidlens.operators.enrich import add_country_iso3, unmatched_countries
+from aidlens.operators.enrich import suggest_country_codes as code_suggestions
 from aidlens.operators.index import eligible_rows
 from aidlens.operators.tagging import add_assigned_goals, add_inferred_goals, add_parsed_goals
 from aidlens.plans.dataset import Dataset
@@ -126,6 +127,27 @@ SELECT country FROM c WHERE country IS NOT NULL AND NOT contains(country, ';')
 ORDER BY country"""
 
 
+def suggest_country_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Codes for recipient names that only differ in spelling from a known one, with the funding at stake."""
+    ds = Dataset(spark, root)
+    cleaned = clean_labels(ds.raw.select("country", "usd_disbursements_defl"), ("country",))
+    return code_suggestions(cleaned, ds.lookups.country_codes)
+
+
+# Compares every name with every key, letter by letter.  Removing accents from Hangul and the like is not covered.
+SUGGEST_COUNTRY_CODES_SQL = f"""{q.WITH_LOADED},
+n AS (SELECT {q.clean('country')} AS country, {q.money_sum('usd_disbursements_defl')} AS funding, CAST(count(*) AS BIGINT) AS grants
+  FROM loaded GROUP BY 1),
+u AS (SELECT *, string_split(lower(strip_accents(country)), '') AS f FROM n WHERE country IS NOT NULL AND NOT contains(country, ';')
+  AND country NOT IN (SELECT country FROM country_codes WHERE country IS NOT NULL)),
+k AS (SELECT country_iso3 AS code, string_split(lower(strip_accents(country)), '') AS f FROM country_codes WHERE country_iso3 IS NOT NULL),
+m AS (SELECT country, count(DISTINCT code) AS candidates, min(code) AS code FROM u JOIN k ON len(u.f) = len(k.f)
+  AND len(list_filter(list_zip(u.f, k.f), lambda p: p[1] <> p[2] AND p[1] <> '?' AND p[2] <> '?')) = 0 GROUP BY country)
+SELECT country, coalesce(candidates, 0) AS candidates, CASE WHEN candidates = 1 THEN code END AS suggested_iso3, funding, grants
+FROM u LEFT JOIN m USING (country)"""
+
+
+
 def parse_goals(spark: SparkSession, root: str) -> DataFrame:
     """Stated targets to a sorted set of goal numbers."""
     raw = Dataset(spark, root).raw

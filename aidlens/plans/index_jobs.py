@@ -48,6 +48,25 @@ ADEQUACY_INDEX_SQL = f"""{q.WITH_INDEX}
 SELECT * FROM idx ORDER BY year_clean, country, sector_description"""
 
 
+def funding_shortfall(spark: SparkSession, root: str) -> DataFrame:
+    """Where the next dollar should go: countries and sectors by what they lack to a proportional share."""
+    ds = Dataset(spark, root)
+    return idx.funding_shortfall(ds.for_index, ds.lookups.country_codes)
+
+
+FUNDING_SHORTFALL_SQL = f"""{q.WITH_ELIGIBLE},
+coded AS (SELECT elig.*, country_iso3 AS iso FROM elig LEFT JOIN country_codes USING (country)),
+cs AS (SELECT year_clean AS y, iso, sector_description AS sd, {q.money_sum('usd_disbursements_defl')} AS v FROM coded GROUP BY ALL),
+c AS (SELECT year_clean AS y, iso, {q.money_sum('usd_disbursements_defl')} AS v FROM coded WHERE iso IS NOT NULL GROUP BY ALL),
+s AS (SELECT year_clean AS y, sector_description AS sd, {q.money_sum('usd_disbursements_defl')} AS v FROM coded GROUP BY ALL),
+g AS (SELECT year_clean AS y, {q.money_sum('usd_disbursements_defl')} AS v FROM coded GROUP BY ALL),
+t AS (SELECT y AS year_clean, c.iso AS country_iso3, s.sd AS sector_description, coalesce(cs.v, 0) AS cs_funding,
+  c.v * s.v / g.v AS expected_funding, round(c.v * s.v / g.v - coalesce(cs.v, 0), 6) AS shortfall
+  FROM c JOIN s USING (y) JOIN g USING (y) LEFT JOIN cs USING (y, iso, sd) WHERE c.v > 0 AND s.v > 0 AND g.v > 0)
+SELECT *, CAST(row_number() OVER (PARTITION BY year_clean ORDER BY shortfall DESC, country_iso3, sector_description) AS INTEGER)
+  AS priority FROM t"""
+
+
 def adequacy_summary(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
     ds = Dataset(spark, root)
     return idx.index_summary(idx.adequacy_index(ds.for_index, ds.lookups.country_codes, ordered=False), threshold)

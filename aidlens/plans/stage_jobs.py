@@ -92,6 +92,7 @@ class CleaningRun:
     completeness: DataFrame
     years: DataFrame
     labels: DataFrame
+    durations: DataFrame
 
 
 def run_cleaning(tagged: DataFrame, store: TableStore) -> CleaningRun:
@@ -104,10 +105,11 @@ def run_cleaning(tagged: DataFrame, store: TableStore) -> CleaningRun:
                 main, ["usd_commitment_defl", "usd_disbursements_defl", "duration_years"]),
             "years": reports.year_summary(main),
             "labels": reports.label_cardinality(tagged, LABEL_COLUMNS),
+            "durations": reports.duration_histogram(main),
         }
 
     published = store.publish({MAIN_TABLE: stages.clean(tagged)}, count_rows=False, reports=report)
-    return CleaningRun(*read_all(store, published.version, MAIN_TABLE, "completeness", "years", "labels"))
+    return CleaningRun(*read_all(store, published.version, MAIN_TABLE, "completeness", "years", "labels", "durations"))
 
 
 def clean_grants(spark: SparkSession, root: str) -> DataFrame:

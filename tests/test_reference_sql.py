@@ -2,10 +2,12 @@
 
 import pytest
 
+from aidlens.plans import consolidation as con
 from aidlens.plans import dashboard_jobs as dash
 from aidlens.plans import field_jobs as fields
 from aidlens.plans import index_jobs as ix
 from aidlens.plans import report_jobs as rep
+from aidlens.plans import run_report
 from aidlens.plans import stage_jobs as st
 from oracle import compare, duckdb_connection, rows_of_duckdb, rows_of_spark
 
@@ -79,6 +81,14 @@ CASES = {
     "adequacy_trend": (ix.adequacy_trend, ix.ADEQUACY_TREND_SQL),
     "burden_rank_in_sector": (ix.burden_rank_in_sector, ix.BURDEN_RANK_IN_SECTOR_SQL),
     "underserved_sectors_by_country": (ix.underserved_sectors_by_country, ix.UNDERSERVED_SECTORS_BY_COUNTRY_SQL),
+    "consolidate_grants": (con.consolidate_grants, con.CONSOLIDATE_GRANTS_SQL),
+    "funding_vintages": (con.funding_vintages, con.FUNDING_VINTAGES_SQL),
+    "similar_donors": (dash.similar_donors, dash.SIMILAR_DONORS_SQL),
+    "unusual_amounts": (dash.unusual_amounts, dash.UNUSUAL_AMOUNTS_SQL),
+    "filter_cube": (dash.filter_cube, dash.FILTER_CUBE_SQL),
+    "suggest_country_codes": (fields.suggest_country_codes, fields.SUGGEST_COUNTRY_CODES_SQL),
+    "funding_shortfall": (ix.funding_shortfall, ix.FUNDING_SHORTFALL_SQL),
+    "publish_run_report": (run_report.publish_run_report, run_report.PUBLISH_RUN_REPORT_SQL),
     "regional_adequacy_index": (ix.regional_adequacy_index, ix.REGIONAL_ADEQUACY_INDEX_SQL),
 }
 
