@@ -1,10 +1,12 @@
 """Finding and removing benchmark texts in training documents, with DataFrame operations only.
 
 A benchmark item is cut into windows of ten words, a shorter one is a single window.
-The windows of all items form a hash set that is broadcast.  Every window of every
-document looks its hash up there, and a hit counts only if the words are the same.
-A set beyond ``BROADCAST_WINDOWS`` is broadcast in parts, one scan of the documents
-for each, so neither its size nor the number of documents ever meets in one place.
+The windows of all items form a hash set that is broadcast, and so do their seeds, the
+runs of half a window.  Of ten words in a row, one run of five starts at every sixth
+place of the document, so only those are looked up; around a known seed the windows
+themselves are, and a hit counts only if all words are the same.  A set beyond
+``BROADCAST_WINDOWS`` is broadcast in parts, one scan of the documents for each, so
+neither its size nor the number of documents ever meets in one place.
 
 Words are runs of letters and digits, all characters outside ASCII included, with
 only A-Z lower-cased.  Null texts have no words.  Documents are told apart by id and
@@ -25,18 +27,26 @@ WINDOW = 10
 BROADCAST_WINDOWS = 200_000
 
 WORD_GAPS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+GAP_CHARACTERS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 
 
 def words_of(text: Column) -> Column:
-    low = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(low, F.lit(f"[^{WORD_GAPS}]+"), F.lit(0))
+    """The text's words in order.  Replacing characters and splitting at one is far faster than a regular expression."""
+    plain = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase + GAP_CHARACTERS,
+                        string.ascii_lowercase + " " * len(GAP_CHARACTERS))
+    return F.array_remove(F.split(plain, " "), "")
 
 
-def windows_of(words: Column, size: int) -> Column:
-    """(first, size, hash) of all runs of ``size`` words; ``first`` counts from 1."""
-    starts = F.slice(F.sequence(F.lit(1), F.size(words)), F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(0)))
-    return F.transform(starts, lambda i: F.struct(
-        i.alias("first"), F.lit(size).alias("size"), F.xxhash64(F.slice(words, i, size)).alias("hash")))
+def seed_length(window: int) -> int:
+    return (window + 1) // 2
+
+
+def seeds_of(words: Column, window: int) -> Column:
+    """(place, size, hash) of the runs that between them touch every window of ``window`` words."""
+    length = seed_length(window)
+    places = F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1)), F.lit(window - length + 1))
+    return F.transform(places, lambda i: F.struct(
+        i.alias("place"), F.lit(window).alias("size"), F.xxhash64(F.slice(words, i, length)).alias("seed")))
 
 
 def item_windows(items: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
@@ -64,11 +74,24 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     parts = -(-distinct.count() // BROADCAST_WINDOWS)
 
     empty = F.expr("cast(array() as array<struct<first:int,size:int,hash:bigint>>)")
+    seeds = F.array(*[F.struct(F.lit(k).alias("size"), F.lit(seed_length(k)).alias("length")) for k in sizes or [WINDOW]])
     texts = docs.select(document_key(id_col, text_col).alias("key"), words_of(F.col(text_col)).alias("words"))
-    scanned = texts.select("key", "words", F.explode(F.concat(empty, *[windows_of(F.col("words"), k) for k in sizes])).alias("w"))
-    same = (F.col("w.hash") == F.col("hash")) & (F.slice("words", F.col("w.first"), F.col("w.size")) == F.col("wanted"))
-    found = [scanned.join(F.broadcast(distinct.where(F.pmod("hash", F.lit(max(parts, 1))) == part)), same) for part in range(max(parts, 1))]
-    hits = reduce(DataFrame.unionByName, [f.select("key", "w.first", "w.size", "hash") for f in found])
+    looked_up = texts.select("key", "words", F.explode(F.concat(*[seeds_of(F.col("words"), k) for k in sizes or [WINDOW]])).alias("s"))
+
+    def hits_in(part: DataFrame) -> DataFrame:
+        """Windows of ``part`` in the documents; each is met from exactly one seed."""
+        length = F.element_at(F.filter(seeds, lambda s: s["size"] == F.size("wanted")), 1)["length"]
+        runs = F.transform(F.sequence(F.lit(1), F.size("wanted") - length + 1), lambda i: F.xxhash64(F.slice("wanted", i, length)))
+        known = part.select(F.size("wanted").alias("size"), length.alias("length"), F.explode(runs).alias("seed")).distinct()
+        near = looked_up.join(F.broadcast(known), (F.col("s.seed") == F.col("seed")) & (F.col("s.size") == F.col("size")))
+        last = F.least(F.col("s.place"), F.size("words") - F.col("size") + 1)
+        first = F.greatest(F.col("s.place") - F.col("size") + F.col("length"), F.lit(1))
+        windows = near.where(F.size("words") >= F.col("size")).select("key", "words", "size", F.explode(F.sequence(first, last)).alias("first"))
+        run = F.slice("words", F.col("first"), F.col("size"))
+        return windows.withColumn("run", run).join(F.broadcast(part), (F.xxhash64("run") == F.col("hash")) & (F.col("run") == F.col("wanted")))
+
+    found = [hits_in(distinct.where(F.pmod("hash", F.lit(max(parts, 1))) == part)) for part in range(max(parts, 1))]
+    hits = reduce(DataFrame.unionByName, [f.select("key", "first", "size", "hash") for f in found])
     per_doc = stored(hits.groupBy("key").agg(
         F.array_sort(F.collect_set(F.struct("first", "size"))).alias("spans"), F.collect_set("hash").alias("hashes")), "contaminated")
     named = per_doc.select("key", F.explode("hashes").alias("hash")).join(owned.select("hash", "item"), "hash")
@@ -119,7 +142,7 @@ def contamination(spark: SparkSession, folder: str) -> DataFrame:
     docs = corpus_table(spark, folder, "documents")
     found = find_items(docs, corpus_table(spark, folder, "benchmark"))
     # Texts are reduced to their word count before the join, so that none is ever shuffled.
-    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(f"[^{WORD_GAPS}]+")).cast("long")
+    n_words = F.size(words_of(F.col("text"))).cast("long")
     counted = docs.select("doc_id", n_words.alias("n_words"), document_key("doc_id", "text").alias("_key"))
     rows = _with_findings(counted, found, F.col("_key"))
     items = F.coalesce("_found.items", F.expr("cast(array() as array<string>)"))
