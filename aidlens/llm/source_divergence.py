@@ -34,7 +34,7 @@ COUNTERS_AT_ONCE = 300_000
 _LETTERS = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
 
 
-def count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def count_terms(batches: Iterator[pd.DataFrame], at_once: int = COUNTERS_AT_ONCE) -> Iterator[pd.DataFrame]:
     """Occurrences and documents per language, source and term, added up within the task.
 
     Every group also gives a row with an empty term, so that it is known even without
@@ -54,7 +54,7 @@ def count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             uses[lang, source][b""] += 0
             uses[lang, source].update(terms)
             docs[lang, source].update(set(terms))
-        if sum(map(len, uses.values())) > COUNTERS_AT_ONCE:
+        if sum(map(len, uses.values())) > at_once:
             yield flush()
     yield flush()
 
@@ -66,14 +66,14 @@ def share(count: Column, total: Column, terms: Column) -> Column:
     return F.call_function("div", scaled, exact(total + terms * SMOOTHING)) + 1
 
 
-def term_table(docs: DataFrame) -> DataFrame:
+def term_table(docs: DataFrame, counters_at_once: int = COUNTERS_AT_ONCE) -> DataFrame:
     """Kept terms of each language: ``n`` uses, and the uses by source as a map.
 
     The empty term stands for the language itself and lists all its sources.
     """
     filled = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")],
                          F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    found = filled.mapInPandas(count_terms, "lang string, source string, term string, n long, docs long")
+    found = filled.mapInPandas(lambda rows: count_terms(rows, counters_at_once), "lang string, source string, term string, n long, docs long")
     # Dealt by language and term once; both groupings find their rows together.
     by_source = found.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     terms = by_source.groupBy("lang", "term").agg(
@@ -122,9 +122,9 @@ def telling_terms(terms: DataFrame, groups: DataFrame, top: int = TOP_TERMS) ->
     return _ranked(expanded).where(F.col("rank") <= top)
 
 
-def audit_sources(docs: DataFrame, top: int = TOP_TERMS) -> DataFrame:
+def audit_sources(docs: DataFrame, top: int = TOP_TERMS, counters_at_once: int = COUNTERS_AT_ONCE) -> DataFrame:
     """Both parts of the audit: language, source, part, item, value and rank."""
-    terms = stored(term_table(docs), "terms")
+    terms = stored(term_table(docs, counters_at_once), "terms")
     kept = terms.where(F.col("term") != "")
     langs = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("n").alias("lang_total"))
     totals = terms.select("lang", F.explode("by_source").alias("source", "n")).groupBy("lang", "source").agg(F.sum("n").alias("total"))

@@ -44,8 +44,7 @@ def test_audit_equals_plain_sums(spark, monkeypatch, counters, top):
     rows += [(200, "de", "s", "once", 1, "x"), (201, "de", "t", None, 1, "x"), (202, "it", "s", "", 1, "x"), rows[0], rows[0],
              (203, "en", "s", "many " * 50_000, None, None)]
     monkeypatch.setattr(source_divergence, "LEAST_DOCUMENTS", 3)
-    monkeypatch.setattr(source_divergence, "COUNTERS_AT_ONCE", counters)
-    found = source_divergence.audit_sources(spark.createDataFrame(rows, DOCS), top)
+    found = source_divergence.audit_sources(spark.createDataFrame(rows, DOCS), top, counters)
     assert found.columns == ["lang", "source", "part", "item", "value", "rank"]
     assert sorted(tuple(r) for r in found.collect()) == expected([r[1:4] for r in rows], 3, top)
 
