@@ -55,7 +55,7 @@ def _best(names: np.ndarray, peers: np.ndarray, similar: np.ndarray, n: int) ->
                 yield name, peers[j], float(row[j])
 
 
-def compare_blocks(rows: pd.DataFrame, n: int) -> pd.DataFrame:
+def compare_blocks(rows: pd.DataFrame, n: int, dimensions: int = DIMENSIONS_AT_ONCE) -> pd.DataFrame:
     """Both directions of the best matches between the two blocks of a task."""
     left, right = rows[rows["side"] == 0], rows[rows["side"] == 1]
     same = rows["_a"].iloc[0] == rows["_b"].iloc[0]
@@ -63,8 +63,8 @@ def compare_blocks(rows: pd.DataFrame, n: int) -> pd.DataFrame:
     shared = set(zip(left["country_iso3"], left["sector_description"])) & set(zip(right["country_iso3"], right["sector_description"]))
     shared = sorted(shared)
     similar = None
-    for start in range(0, max(len(shared), 1), DIMENSIONS_AT_ONCE):
-        dims = {d: i for i, d in enumerate(shared[start:start + DIMENSIONS_AT_ONCE])}
+    for start in range(0, max(len(shared), 1), dimensions):
+        dims = {d: i for i, d in enumerate(shared[start:start + dimensions])}
         (a_names, a), (b_names, b) = _dense(left, dims), _dense(right, dims)
         similar = a @ b.T if similar is None else similar + a @ b.T
     similar = np.minimum(np.round(similar, 6), 1.0)

@@ -3,6 +3,7 @@
 import statistics
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,11 +20,17 @@ def test_similar_donors_do_not_depend_on_the_blocks(spark, monkeypatch):
     main = spark.createDataFrame(rows, PAID)
     whole = similarity.similar_donors(main, 7).collect()
     monkeypatch.setattr(similarity, "BLOCK_DONORS", 6)
-    monkeypatch.setattr(similarity, "DIMENSIONS_AT_ONCE", 5)
     assert sorted(similarity.similar_donors(main, 7).collect()) == sorted(whole)
     assert len(whole) > 200
 
 
+def test_blocks_are_compared_in_slices_of_their_dimensions():
+    rng = np.random.default_rng(1)
+    rows = pd.DataFrame({"organization_name": [f"d{i % 9}" for i in range(90)], "country_iso3": [f"C{i // 9}" for i in range(90)],
+                         "sector_description": "s", "share": rng.normal(size=90), "_a": 0, "_b": 0, "side": 0})
+    pd.testing.assert_frame_equal(similarity.compare_blocks(rows, 4, 3), similarity.compare_blocks(rows, 4))
+
+
 def test_similarity_ignores_scale_and_needs_a_positive_overlap(spark):
     rows = [("a", "PER", "health", 1.0), ("a", "KEN", "health", 2.0), ("b", "PER", "health", 10.0), ("b", "KEN", "health", 20.0),
             ("c", "PER", "health", -1.0), ("d", "UGA", "health", 1.0), ("e", "PER", "health", 1.0), ("e", "PER", "health", -1.0),
