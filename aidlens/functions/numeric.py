@@ -59,8 +59,3 @@ def money(c: Column | str) -> Column:
 def money_sum(c: Column | str) -> Column:
     """Order-independent sum of amounts, returned as a double."""
     return F.sum(money(c)).cast("double")
-
-
-def safe_div(a: Column, b: Column) -> Column:
-    """a / b, null when b is zero or either side is null."""
-    return F.try_divide(a, b)

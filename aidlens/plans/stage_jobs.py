@@ -250,7 +250,7 @@ def csv_extract(table: DataFrame, job: str) -> DataFrame:
     """Write a table as a headed CSV extract and read it back with the same schema."""
     path = run_folder(table.sparkSession, job)
     write_csv_extract(table, path)
-    return read_csv_extract(table.sparkSession, path, table.schema)
+    return read_csv_extract(table.sparkSession, path, table.schema, as_written=True)
 
 
 def export_main_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -287,7 +287,7 @@ def export_dashboard_extracts(spark: SparkSession, root: str) -> DataFrame:
     """Publish the four dashboard tables together as CSV extracts and describe each column as read back."""
     tables = dashboard_tables(Dataset(spark, root))
     published = default_store(spark, "dashboard_csv").publish(tables, "csv", CSV_OPTIONS, count_rows=False)
-    extracts = [reports.column_contents(read_csv_extract(spark, published.paths[name], table.schema), name) for name, table in tables.items()]
+    extracts = [reports.column_contents(read_csv_extract(spark, published.paths[name], table.schema, as_written=True), name) for name, table in tables.items()]
     return reduce(DataFrame.unionByName, extracts)
 
 

@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aidlens.functions.numeric import num
-from aidlens.functions.parsing import duration_years
 from aidlens.operators.cleaning import (
     LABEL_COLUMNS,
     add_commitment_gap,
+    add_duration_years,
     add_thematic_score,
     add_year_fields,
     clean_labels,
+    coerce_numeric,
     drop_export_columns,
 )
 from aidlens.operators.enrich import add_country_iso3
@@ -50,12 +50,7 @@ def clean(tagged: DataFrame, keep_row_id: bool = False) -> DataFrame:
     """
     if keep_row_id:
         tagged = tagged.withColumn("_row_id", F.col("row_id"))
-    out = tagged.withColumns(
-        {
-            "usd_commitment_defl": num("usd_commitment_defl"),
-            "duration_years": duration_years("expected_duration"),
-        }
-    )
+    out = add_duration_years(coerce_numeric(tagged, ("usd_commitment_defl",)))
     out = add_year_fields(out)
     out = clean_labels(out, LABEL_COLUMNS)
     out = drop_export_columns(out)
@@ -76,11 +71,6 @@ def enrich(cleaned: DataFrame, lookups: Lookups) -> DataFrame:
     return out.select(*body, *ENRICH_ADDED, *tail)
 
 
-def main_table(raw: DataFrame, lookups: Lookups, keep_goals: bool = False) -> DataFrame:
-    """Stages one to three: the 50-column dashboard table, one row per raw row."""
-    return enrich(clean(tag(raw, lookups, keep_goals)), lookups)
-
-
 def prepare_for_index(raw: DataFrame) -> DataFrame:
     """The few cleaned columns the index needs, without tagging."""
     return clean_labels(

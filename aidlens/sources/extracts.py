@@ -10,6 +10,7 @@ empty string again, so null and empty stay distinct.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 
 from aidlens.functions.numeric import num
 from aidlens.functions.text import NULL_TOKENS, null_tokens
+from aidlens.sources.layouts import files_by_layout
 
 # Stands in for a quoted empty field while reading (the NUL character).
 EMPTY_MARKER = "\u0000"
@@ -40,27 +42,33 @@ class MissingColumnError(ValueError):
 
 
 def read_by_header(spark: SparkSession, path: str, types: Mapping[str, T.DataType] | None = None,
-                   required: Sequence[str] = (), options: Mapping[str, str] | None = None) -> DataFrame:
+                   required: Sequence[str] = (), options: Mapping[str, str] | None = None,
+                   header: Sequence[str] | None = None) -> DataFrame:
     """Headed CSV files of a folder, with columns matched by name in every file.
 
     Files may order their columns differently or lack some; a column that a file
     lacks is null for that file's rows, unless it is ``required``.  Columns are
     text unless ``types`` names another type.  Files with the same header are
-    read together.
+    read together.  Where all files are known to have one ``header``, none is
+    opened to look for it.
     """
     options, types = {**CSV_OPTIONS, **(options or {})}, types or {}
-    files = [r[0] for r in spark.read.format("binaryFile").load(path).select("path").collect()]
-    headers: dict[tuple[str, ...], list[str]] = {}
-    for file in sorted(files):
-        header = tuple(spark.read.options(**options).csv(file).columns)
-        if header:
-            headers.setdefault(header, []).append(file)
+
+    def read(names: Sequence[str], files: str | list[str]) -> DataFrame:
+        schema = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in names])
+        return spark.read.schema(schema).options(**options).csv(files)
+
+    if header is not None:
+        return read(header, path)
+    headers = files_by_layout(spark, path, "csv header", lambda file: json.dumps(spark.read.options(**options).csv(file).columns))
     parts = []
-    for header, same in headers.items():
-        if missing := [c for c in required if c not in header]:
-            raise MissingColumnError(f"{same[0]} lacks required column(s): {', '.join(missing)}")
-        schema = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in header])
-        parts.append(spark.read.schema(schema).options(**options).csv(same))
+    for found, files in headers.items():
+        names = json.loads(found)
+        if not names:
+            continue
+        if missing := [c for c in required if c not in names]:
+            raise MissingColumnError(f"{files[0]} lacks required column(s): {', '.join(missing)}")
+        parts.append(read(names, files))
     if not parts:
         return spark.createDataFrame([], T.StructType([]))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
@@ -71,12 +79,15 @@ def write_csv_extract(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType, required: Sequence[str] = ()) -> DataFrame:
+def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType, required: Sequence[str] = (),
+                     as_written: bool = False) -> DataFrame:
     """Read an extract written by :func:`write_csv_extract` with its schema, by header.
 
+    ``as_written`` says that all files have the schema's columns in order, so no header is looked up.
     A column that a file lacks is null for its rows; one of ``required`` raises :class:`MissingColumnError`.
     """
-    raw = read_by_header(spark, path, {f.name: f.dataType for f in schema.fields}, required, {"emptyValue": EMPTY_MARKER})
+    raw = read_by_header(spark, path, {f.name: f.dataType for f in schema.fields}, required,
+                         {"emptyValue": EMPTY_MARKER}, schema.names if as_written else None)
 
     def value(f: T.StructField) -> Column:
         if f.name not in raw.columns:

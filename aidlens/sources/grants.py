@@ -9,7 +9,9 @@ must be present and absent optional columns are added as nulls.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from pyspark.sql import types as T
 from aidlens.functions.numeric import num
 from aidlens.functions.text import NULL_TOKENS, null_tokens, null_tokens_sql
 from aidlens.sources.extracts import MissingColumnError, read_by_header
+from aidlens.sources.layouts import files_by_layout
 
 MARKERS = (
     "gender_marker",
@@ -89,19 +92,39 @@ def conform_grants(df: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> Data
     return df.select(*declared, *extras)
 
 
+def grant_files(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """Parquet grant files by their schema (JSON); raises an error that names a file without a required column."""
+    # Sorted by name, so that files that only order their columns differently are read together.
+    def schema_of(file: str) -> str:
+        return T.StructType(sorted(spark.read.parquet(file).schema.fields, key=lambda f: f.name)).json()
+
+    groups = files_by_layout(spark, path, "parquet schema", schema_of)
+    for schema, files in groups.items():
+        names = [f["name"] for f in json.loads(schema)["fields"]]
+        if missing := [c for c in REQUIRED_COLUMNS if c not in names]:
+            raise MissingColumnError(f"{files[0]} lacks required column(s): {', '.join(missing)}")
+    return groups
+
+
 def load_grants(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read raw grant files (Parquet, or CSV with a header) into the declared schema.
 
     Columns are matched by name in every file, so deliveries may order them
     differently or lack optional ones.  CSV is read with every column as text,
-    quoted fields and embedded newlines allowed, and padding kept; types are
-    then applied by rule.
+    quoted fields and embedded newlines allowed, and padding kept.  Files of one
+    schema are read together and brought to the declared types by rule, so a
+    column may be stored as whole numbers in one file and as text in another.
     """
     if fmt == "csv":
-        raw = read_by_header(spark, path, required=REQUIRED_COLUMNS)
-    else:
-        raw = spark.read.option("mergeSchema", True).format(fmt).load(path)
-    return conform_grants(raw)
+        return conform_grants(read_by_header(spark, path, required=REQUIRED_COLUMNS))
+    one = spark.read.format(fmt).load(path)
+    if fmt != "parquet" or len(one.inputFiles()) == 1:
+        return conform_grants(one)
+    # A folder stays the base of its files, so that columns given by the names of subfolders are still found.
+    base = {} if set(path) & set("*?[{") else {"basePath": path}
+    parts = [conform_grants(spark.read.schema(T.StructType.fromJson(json.loads(schema))).options(**base).parquet(*files))
+             for schema, files in grant_files(spark, path).items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 @dataclass(frozen=True)
@@ -136,8 +159,3 @@ def table_path(root: str, name: str) -> str:
 def load_lookups(spark: SparkSession, root: str) -> Lookups:
     """Read the lookup tables stored as ``<root>/<name>.parquet`` with their declared schemas."""
     return Lookups(*(spark.read.schema(LOOKUP_SCHEMAS[n]).parquet(table_path(root, n)) for n in LOOKUP_TABLES))
-
-
-def load_dataset(spark: SparkSession, root: str) -> tuple[DataFrame, Lookups]:
-    """Raw grants and lookups of a dataset folder."""
-    return load_grants(spark, table_path(root, "grants")), load_lookups(spark, root)

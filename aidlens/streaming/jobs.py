@@ -28,7 +28,7 @@ from aidlens.operators.cleaning import add_year_fields, time_series_filter
 from aidlens.operators.enrich import add_country_iso3
 from aidlens.operators.tagging import add_assigned_goals, explode_goals
 from aidlens.plans import stages
-from aidlens.sources.grants import GRANTS_SCHEMA, Lookups, conform_grants
+from aidlens.sources.grants import GRANTS_SCHEMA, Lookups, conform_grants, grant_files
 from aidlens.sources.store import TableStore
 
 TOTALS_TABLE = "totals"
@@ -38,7 +38,10 @@ def grant_stream(spark: SparkSession, source: str, files_per_trigger: int | None
     """Grant files of a folder as a stream, conformed like :func:`load_grants`.
 
     A micro-batch takes all files that have arrived, unless ``files_per_trigger`` limits it.
+    Files already there must hold all required columns; otherwise the job fails before it
+    starts, with an error that names the file.  Later ones are looked at on the next start.
     """
+    grant_files(spark, source)
     reader = spark.readStream.schema(GRANTS_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)

@@ -176,6 +176,53 @@ def test_parquet_files_may_lack_optional_columns(spark, scratch_dir):
     assert sorted(map(tuple, got)) == [("India", None), ("Kenya", 2.0)]
 
 
+NAMES = "country string, year string, sdg_focus string, usd_disbursements_defl double, sector_description string"
+
+
+def test_parquet_files_may_store_a_column_in_different_types(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "typed_parquet")
+    # Made-up deliveries: the marker as a fraction, as a whole number and as text.
+    for country, kind, value in (("India", "double", 1.0), ("Kenya", "long", 2), ("Peru", "string", "2"), ("Togo", "string", "n.a.")):
+        row = spark.createDataFrame([(country, "2021", "3.1", 1.5, "Health", value)], f"{NAMES}, nutrition {kind}")
+        row.write.mode("append").parquet(folder)
+    got = load_grants(spark, folder)
+    assert got.schema["nutrition"].dataType == T.DoubleType()
+    assert sorted(map(tuple, got.select("country", "nutrition").collect())) == [("India", 1.0), ("Kenya", 2.0), ("Peru", 2.0), ("Togo", None)]
+
+
+def test_a_file_without_a_required_column_is_named(spark, scratch_dir):
+    from aidlens.streaming.jobs import grant_stream
+
+    folder = os.path.join(scratch_dir, "lacking_parquet")
+    whole = spark.createDataFrame([("India", "2021", "3.1", 1.5, "Health")], NAMES)
+    whole.write.parquet(folder)
+    whole.drop("country").write.mode("append").parquet(folder)
+    for load in (load_grants, grant_stream):
+        with pytest.raises(MissingColumnError, match=r"part-.*parquet lacks required column\(s\): country"):
+            load(spark, folder)
+
+
+def test_files_are_opened_once(spark, scratch_dir):
+    from aidlens.sources.layouts import files_by_layout
+
+    folder, opened = os.path.join(scratch_dir, "known"), []
+
+    def describe(path):
+        opened.append(path)
+        return os.path.basename(path)[:1]
+
+    os.makedirs(folder)
+    for name in ("a1", "a2", "b1"):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write("x")
+    groups = files_by_layout(spark, folder, "initial", describe)
+    assert {k: [os.path.basename(f) for f in v] for k, v in groups.items()} == {"a": ["a1", "a2"], "b": ["b1"]}
+    with open(os.path.join(folder, "b1"), "w", encoding="utf-8") as f:
+        f.write("changed")
+    files_by_layout(spark, folder, "initial", describe)
+    assert sorted(map(os.path.basename, opened)) == ["a1", "a2", "b1", "b1"]
+
+
 def test_dashboard_extracts_keep_every_value(spark, odd_dir):
     from aidlens.operators.reports import column_contents
     from aidlens.plans import stage_jobs
