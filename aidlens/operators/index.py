@@ -57,17 +57,21 @@ def eligible_rows(df: DataFrame) -> DataFrame:
     return single_country_rows(time_series_rows(df))
 
 
-def cell_funding(eligible: DataFrame, country_codes: DataFrame, sector: str = "sector_description") -> DataFrame:
-    """CS and grant count per (year, country, sector) cell, with the country's code.
+def cell_sums(eligible: DataFrame, sector: str = "sector_description") -> DataFrame:
+    """CS and grant count per (year, country, sector) cell.
 
     ``cs_funding`` is kept as an exact decimal so that the marginal totals
     can be summed from it without rounding drift; callers cast to double.
     """
-    cells = eligible.groupBy("year_clean", "country", sector).agg(
+    return eligible.groupBy("year_clean", "country", sector).agg(
         F.sum(money("usd_disbursements_defl")).alias("cs_funding"),
         F.count(F.lit(1)).alias("grant_count"),
     )
-    return add_country_iso3(cells, country_codes)
+
+
+def cell_funding(eligible: DataFrame, country_codes: DataFrame, sector: str = "sector_description") -> DataFrame:
+    """:func:`cell_sums` with the country's code."""
+    return add_country_iso3(cell_sums(eligible, sector), country_codes)
 
 
 def with_marginal_totals(cells: DataFrame, sector: str = "sector_description", place: str = "country") -> DataFrame:
@@ -125,13 +129,16 @@ def adequacy_index(
     ``grants_clean`` needs cleaned labels and the year fields (see
     :func:`aidlens.plans.stages.prepare_for_index`).
     """
-    cells = with_marginal_totals(cell_funding(eligible_rows(grants_clean), country_codes, sector), sector)
-    scored = adequacy_scores(money_to_double(cells)).where(F.col("country_iso3").isNotNull())
-    cols = [sector if c == "sector_description" else c for c in INDEX_COLUMNS]
-    out = scored.select(*cols)
+    out = index_of_cells(cell_funding(eligible_rows(grants_clean), country_codes, sector), sector)
     return out.orderBy("year_clean", "country", sector) if ordered else out
 
 
+def index_of_cells(cells: DataFrame, sector: str = "sector_description") -> DataFrame:
+    """The index from cells with country codes; all cells of a year must be there."""
+    scored = adequacy_scores(money_to_double(with_marginal_totals(cells, sector))).where(F.col("country_iso3").isNotNull())
+    return scored.select(*[sector if c == "sector_description" else c for c in INDEX_COLUMNS])
+
+
 def funding_shortfall(grants_clean: DataFrame, country_codes: DataFrame) -> DataFrame:
     """What each country lacks in each sector to its proportional share, most urgent first.
 

@@ -10,6 +10,7 @@ from aidlens.operators.cleaning import clean_labels
 from aidlens.operators.medians import unusual_amounts as far_from_median
 from aidlens.operators.similarity import similar_donors as most_alike
 from aidlens.plans.dataset import Dataset
+from aidlens.plans.stage_jobs import dashboard_main
 from aidlens.session import shared_dir
 from aidlens.sources.store import TableStore
 
@@ -23,7 +24,8 @@ _TS = "NOT is_nda_aggregate AND year_clean IS NOT NULL"
 
 def slice_grants(spark: SparkSession, root: str, years=DEFAULT_SLICE_YEARS, regions=None, sectors=None,
                  donors_=None) -> DataFrame:
-    main = Dataset(spark, root).main_published
+    """The published main table's rows under the dashboard's filters."""
+    main = dashboard_main(Dataset(spark, root))
     return dashboard.slice_grants(main, years, regions, sectors, donors_)
 
 
@@ -45,7 +47,7 @@ FUNDING_KPIS_SQL = f"""{_M}
 
 def kpis_for_slice(spark: SparkSession, root: str, years=DEFAULT_SLICE_YEARS, regions=None, sectors=None,
                    donors_=None) -> DataFrame:
-    main = Dataset(spark, root).main
+    main = dashboard_main(Dataset(spark, root))
     return dashboard.funding_kpis(dashboard.slice_grants(main, years, regions, sectors, donors_))
 
 

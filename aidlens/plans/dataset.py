@@ -6,12 +6,14 @@ properties below only build lazy plans; nothing is read until a job acts.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aidlens.plans import stages
-from aidlens.sources.grants import Lookups, load_grants, load_lookups, table_path
+from aidlens.sources.grants import LOOKUP_TABLES, Lookups, load_grants, load_lookups, table_path
 
 
 class Dataset:
@@ -29,6 +31,13 @@ class Dataset:
     def lookups(self) -> Lookups:
         return load_lookups(self.spark, self.root)
 
+    @cached_property
+    def fingerprint(self) -> str:
+        """Changes whenever a file of the dataset is added, removed or written anew.  Reads no file."""
+        paths = [table_path(self.root, name) for name in ("grants", *LOOKUP_TABLES)]
+        files = self.spark.read.format("binaryFile").load(paths).select("path", F.unix_micros("modificationTime"), "length")
+        return hashlib.sha256(repr(sorted(tuple(r) for r in files.collect())).encode()).hexdigest()
+
     @cached_property
     def tagged(self) -> DataFrame:
         """Stage one output plus the ``goals`` array and ``goal_source``."""

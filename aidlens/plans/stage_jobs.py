@@ -8,6 +8,7 @@ same version.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from functools import reduce
 
@@ -31,6 +32,7 @@ from aidlens.sources.store import TableStore, stored
 
 MAIN_COLUMNS = tuple(c.strip() for c in q.MAIN_COLUMNS.split(","))
 TAGGED_TABLE, MAIN_TABLE, LONG_TABLE, INDEX_TABLE, TIMELINE_TABLE = "tagged", "main", "goal_long", "index", "timeline"
+INPUTS_TABLE = "inputs"
 
 
 def default_store(spark: SparkSession, job: str) -> TableStore:
@@ -216,23 +218,44 @@ def refresh_tables(ds: Dataset, store: TableStore) -> DataFrame:
     Raw grants are read once: the enriched rows (with goals and identifiers)
     are written once to the shared folder, and each table reads only the
     columns that it needs from there.  All four tables form one version,
-    committed after the last is written.
+    committed after the last is written.  The main table is partitioned by year,
+    the filter that nearly every view uses.
     """
+    inputs = ds.spark.createDataFrame([(ds.fingerprint,)], "fingerprint string")
     wide = stages.enrich(stages.clean(ds.tagged, keep_row_id=True), ds.lookups)
     wide = stored(wide, "wide-grants")
     main = wide.select(*MAIN_COLUMNS)
     long = stages.sorted_goal_long(stages.goal_long_from_main(wide, ds.lookups.goal_names))
     index = index_of(wide, ds.lookups.country_codes)
     published = store.publish(
-        {MAIN_TABLE: main, LONG_TABLE: long, INDEX_TABLE: index, TIMELINE_TABLE: ds.lookups.timeline_events}
-    )
+        {MAIN_TABLE: main, LONG_TABLE: long, INDEX_TABLE: index, TIMELINE_TABLE: ds.lookups.timeline_events, INPUTS_TABLE: inputs},
+        partitions={MAIN_TABLE: "year_clean"})
     rows = [(name, published.row_counts[name]) for name in (MAIN_TABLE, LONG_TABLE, INDEX_TABLE, TIMELINE_TABLE)]
     return ds.spark.createDataFrame(rows, MANIFEST_SCHEMA)
 
 
+def dashboard_store(ds: Dataset) -> TableStore:
+    """The store of the dataset's dashboard tables."""
+    return default_store(ds.spark, f"dashboard/{hashlib.sha256(ds.root.encode()).hexdigest()[:32]}")
+
+
 def refresh_dashboard_tables(spark: SparkSession, root: str) -> DataFrame:
     """Entry point: publish the four dashboard tables and return a row-count manifest."""
-    return refresh_tables(Dataset(spark, root), default_store(spark, "dashboard"))
+    ds = Dataset(spark, root)
+    return refresh_tables(ds, dashboard_store(ds))
+
+
+def dashboard_main(ds: Dataset) -> DataFrame:
+    """The published main table, refreshed first if the dataset has changed since.
+
+    Views that filter by year read only the years they show.
+    """
+    store = dashboard_store(ds)
+    version = store.current_version()
+    if version is None or store.read(INPUTS_TABLE, version=version).first()["fingerprint"] != ds.fingerprint:
+        refresh_tables(ds, store)
+        version = store.current_version()
+    return store.read(MAIN_TABLE, ds.main_published.select(*MAIN_COLUMNS).schema, version=version).select(*MAIN_COLUMNS)
 
 
 REFRESH_DASHBOARD_TABLES_SQL = f"""{q.WITH_MAIN},

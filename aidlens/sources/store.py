@@ -70,12 +70,18 @@ class TableStore:
 
     def publish(self, tables: Mapping[str, DataFrame], fmt: str = "parquet",
                 writer_options: Mapping[str, str] | None = None, count_rows: bool = True,
+                partitions: Mapping[str, str] | None = None,
                 reports: Callable[[dict[str, DataFrame]], Mapping[str, DataFrame]] | None = None) -> Published:
         """Write all tables as one new version, then commit it.
 
         ``reports`` makes further tables of the same version from the ones just
         written, which it gets by name.
 
+        ``partitions`` names the column whose values get folders of their own, by table.
+        Rows are gathered by it first, in pieces of even size, so that no value gets many
+        small files and a frequent one isn't written by one task.  Read back, that column
+        comes last, and filters on it skip the folders of other values.
+
         With ``count_rows`` the commit record carries each table's row count,
         read back from the written files.
         """
@@ -85,7 +91,8 @@ class TableStore:
 
         def write(name: str, df: DataFrame) -> None:
             path = self._version_path(version, name)
-            w = df.write.mode("errorifexists").format(fmt)
+            by = (partitions or {}).get(name)
+            w = (df.hint("rebalance", by).write.partitionBy(by) if by else df.write).mode("errorifexists").format(fmt)
             for k, v in (writer_options or {}).items():
                 w = w.option(k, v)
             w.save(path)

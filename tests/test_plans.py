@@ -28,6 +28,33 @@ def test_index_scans_grants_once_with_pruned_columns(spark, sf001):
     assert "grant_description" not in scans[0]
 
 
+def test_a_slice_of_two_years_reads_two_years(spark, sf001):
+    df = dash.kpis_for_slice(spark, sf001)
+    assert df.first()["first_year"] == 2022
+    scans = [line for line in plan_text(df).split("== Initial Plan ==")[0].splitlines() if "FileScan" in line]
+    assert len(scans) == 1 and "grants.parquet" not in scans[0]
+    assert "PartitionFilters: [year_clean#" in scans[0] and "IN (2022,2023)" in scans[0]
+
+
+def test_the_published_main_table_follows_its_input(spark, scratch_dir, sf001):
+    import os
+
+    from aidlens.plans.dataset import Dataset
+    from aidlens.plans.stage_jobs import dashboard_store
+    from aidlens.sources.grants import LOOKUP_TABLES, table_path
+
+    for name in LOOKUP_TABLES:
+        spark.read.parquet(table_path(sf001, name)).write.parquet(table_path(scratch_dir, name))
+    grants = spark.read.parquet(table_path(sf001, "grants")).limit(50)
+    counts, versions = [], set()
+    for _ in range(2):
+        grants.write.mode("append").parquet(table_path(scratch_dir, "grants"))
+        for _ in range(2):
+            counts.append(dash.slice_grants(spark, scratch_dir, years=None).count())
+            versions.add(dashboard_store(Dataset(spark, scratch_dir)).current_version())
+    assert counts == [50, 50, 100, 100] and len(versions) == 2
+
+
 def test_lookups_are_broadcast(spark, sf001):
     df = dash.goal_funding(spark, sf001)
     df.collect()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from aidlens.operators.index import adequacy_index
 from aidlens.plans.dataset import Dataset
-from aidlens.plans.incremental import build_index, refresh_index
+from aidlens.plans.incremental import merge_batch
 from aidlens.plans.stages import prepare_for_index, tag
 from aidlens.sources.grants import GRANT_COLUMNS, table_path
 from aidlens.sources.store import TableStore
@@ -77,10 +77,19 @@ def test_incremental_refresh_equals_full_index(spark, sf001, scratch_dir):
     for q in (0.5, 0.97):
         cutoff = ds.raw.agg(F.percentile_approx(stamps, q)).collect()[0][0]
         store = TableStore(spark, os.path.join(scratch_dir, f"store{q}"))
-        build_index(store, ds.raw.where(stamps < cutoff), ds.lookups.country_codes)
+        merge_batch(store, ds.raw.where(stamps < cutoff), "earlier", ds.lookups.country_codes)
         new = ds.raw.where(stamps >= cutoff)
-        first = rows_of_spark(refresh_index(store, ds.raw, new, ds.lookups.country_codes))
-        again = rows_of_spark(refresh_index(store, ds.raw, new, ds.lookups.country_codes))
+        first = rows_of_spark(merge_batch(store, new, "later", ds.lookups.country_codes))
+        again = rows_of_spark(merge_batch(store, new, "later", ds.lookups.country_codes))
         full = rows_of_spark(adequacy_index(prepare_for_index(ds.raw), ds.lookups.country_codes))
         assert not compare(first, full, ordered=True)
         assert not compare(again, full, ordered=True)
+
+
+def test_a_corrected_batch_replaces_its_earlier_version(spark, sf001, scratch_dir):
+    ds = Dataset(spark, sf001)
+    store = TableStore(spark, os.path.join(scratch_dir, "corrected"))
+    merge_batch(store, ds.raw, "only", ds.lookups.country_codes)
+    later_years = ds.raw.where("year != '2021'")
+    corrected = rows_of_spark(merge_batch(store, later_years, "only", ds.lookups.country_codes))
+    assert not compare(corrected, rows_of_spark(adequacy_index(prepare_for_index(later_years), ds.lookups.country_codes)), ordered=True)
