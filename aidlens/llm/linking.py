@@ -13,6 +13,7 @@ from aidlens.llm.tables import stored
 
 BLOCK = 256
 BUNDLE_ROWS = 4_000
+BUNDLE_BYTES = 16_000_000
 
 
 def smallest_reached(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -41,7 +42,8 @@ def compare_in_groups(rows: DataFrame, linked: Callable[[list, list], np.ndarray
     meetings = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1))).withColumn(
         "_meeting", F.xxhash64("grp", F.least("_part", "_other"), F.greatest("_part", "_other")))
     meetings = meetings.withColumn("_alone", F.col("_part") == F.col("_other")).select("_meeting", "_part", "_alone", "id", "weight", "payload")
-    total = dealt.agg(F.sum("_parts")).first()[0] or 0
+    size = F.octet_length("payload") if dict(dealt.dtypes)["payload"] in ("string", "binary") else F.size("payload") * 8
+    total = dealt.agg(F.sum("_parts").alias("rows"), F.sum(F.col("_parts") * size).alias("bytes")).first()
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["_meeting", "_part"], kind="stable")
@@ -67,7 +69,7 @@ def compare_in_groups(rows: DataFrame, linked: Callable[[list, list], np.ndarray
                     out.append(pd.DataFrame({"id": ids[own][some], "other": reached[some], "n": matrix[some] @ weights[others]}))
         return pd.concat(out) if out else pd.DataFrame({"id": [], "other": [], "n": []}, dtype="int64")
 
-    bundles = max(1, total // BUNDLE_ROWS)
+    bundles = max(1, (total["rows"] or 0) // BUNDLE_ROWS, (total["bytes"] or 0) // BUNDLE_BYTES)
     return meetings.groupBy(F.pmod("_meeting", F.lit(bundles)).alias("_bundle")).applyInPandas(compare, "id long, other long, n long")
 
 

@@ -67,6 +67,7 @@ class WordBpe:
         self.spaces = re.compile(f"[{SPACES}]+")
         self.known_pieces: dict[str, list[int]] = {}
         self.known_chunks: dict[str, tuple[str, str]] = {}
+        self.known_ids: dict[str, str] = {}
 
     def merge(self, word: bytes) -> list[int]:
         """The token ids of one word.
@@ -149,6 +150,26 @@ class WordBpe:
                 found.append(pair)
         return " ".join([p[0] for p in found]), " ".join([p[1] for p in found])
 
+    def encode_ids(self, text: str) -> str:
+        """Decimal ids joined by single spaces, for jobs that don't decode: half the memory of ``encode``."""
+        known, found = self.known_ids, []
+        for chunk in self.spaces.split(text):
+            ids = known.get(chunk)
+            if ids is None:
+                ids = " ".join(map(str, self.ids(chunk)))
+                if len(chunk) <= SHORT_WORD:
+                    if len(known) >= REMEMBERED_WORDS:
+                        known.clear()
+                    known[chunk] = ids
+            if ids:
+                found.append(ids)
+        return " ".join(found)
+
+    def forget(self) -> None:
+        """Give back the memory of remembered words."""
+        for known in (self.known_pieces, self.known_chunks, self.known_ids):
+            known.clear()
+
 
 @lru_cache(maxsize=2)
 def loaded(tokenizer_json: str) -> WordBpe:
@@ -188,6 +209,29 @@ def encoded(text: Column, tokenizer_path: str, digests: bool = False) -> Column:
     return F.pandas_udf(encode, DIGESTS if digests else ENCODED)(text)
 
 
+def with_ids(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with the columns ``n_tokens`` and ``ids`` (decimal, joined by spaces) in place of their text.
+
+    A null text counts as empty.  Meant for one step among others of a longer job: a
+    worker forgets its words after every task, since later steps may get the same worker.
+    """
+    spec = read_tokenizer(tokenizer_path)
+
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = loaded(spec)
+        try:
+            for texts in batches:
+                for at in range(0, len(texts), ROWS_AT_ONCE):
+                    ids = [bpe.encode_ids(t or "") for t in texts[at : at + ROWS_AT_ONCE]]
+                    yield pd.DataFrame({"n_tokens": [i.count(" ") + 1 if i else 0 for i in ids], "ids": ids})
+        finally:
+            bpe.forget()
+
+    encode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
+    found = F.pandas_udf(encode, "n_tokens long, ids string")(docs[text_col])
+    return docs.withColumn(text_col, found).select(*[c for c in docs.columns if c != text_col], f"{text_col}.n_tokens", f"{text_col}.ids")
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of ids and decoded text for every document."""
     docs = corpus_table(spark, folder, "documents")
