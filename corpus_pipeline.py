@@ -9,14 +9,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aidlens.llm.exact_dedup import drop_copies
 from aidlens.llm.mixing import mix_documents
 from aidlens.llm.shingle_join import drop_near_copies
 from aidlens.llm.tables import corpus_table, stored
 from aidlens.llm.toxicity import drop_toxic
-from aidlens.llm.word_bpe import encoded
+from aidlens.llm.word_bpe import with_ids
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,7 +36,7 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return docs.select("doc_id", "source", encoded(F.col("text"), path).alias("t")).select("doc_id", "source", "t.n_tokens", "t.ids")
+    return with_ids(docs.select("doc_id", "source", "text"), path)
 
 
 STAGES = [
