@@ -47,6 +47,7 @@ MAGIC = b"PLANES01"
 BLOCK_IDS = 65_536
 REMEMBERED_WORDS = 1_000_000
 LONG_CHUNK = 256
+MORE_SPLITS = "\x1c\x1d\x1e\x1f"  # white space to str.split, but not to the tokenizer
 SHARDS = "path string, docs long, n_tokens long, first_doc_id long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
@@ -64,18 +65,34 @@ class ChunkEncoder:
         self.tokenizer.no_padding()
         self.spaces = re.compile(f"[{SPACES}]+")
         self.known: dict[str, bytes] = {}
+        special = self.tokenizer.get_added_tokens_decoder()
+        self.mark, self.mark_text = next(((i, t.content) for i, t in special.items() if t.special), (None, ""))
+
+    def split(self, text: str) -> list[str]:
+        """The text's words.  ``str.split`` is faster but also cuts at four control characters."""
+        return self.spaces.split(text) if any(c in text for c in MORE_SPLITS) else text.split()
+
+    def ids(self, chunks: list[str]) -> list[bytes]:
+        """Ids of each of many short chunks, from one call with a special token between them."""
+        if self.mark is not None:
+            joined = self.tokenizer.encode_batch_fast([self.mark_text.join(chunks)], add_special_tokens=False)
+            found = np.array(joined[0].ids, "<u4")
+            marks = np.flatnonzero(found == self.mark)
+            if len(marks) == len(chunks) - 1:  # otherwise a chunk holds the special token itself
+                data, marks = found.tobytes(), (4 * marks).tolist()
+                return [data[a:b] for a, b in zip([0, *(m + 4 for m in marks)], [*marks, len(data)])]
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = [self.spaces.split(t) for t in texts]
+        split = [self.split(t) for t in texts]
         known = self.known
         if len(known) > REMEMBERED_WORDS:
             known.clear()
         new = list({c for chunks in split for c in chunks} - known.keys())
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            for chunk, got in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                known[chunk] = np.array(got.ids, "<u4").tobytes()
+        for at in range(0, len(new), 1_000):
+            part = new[at : at + 1_000]
+            known.update(zip(part, self.ids(part), strict=True))
         out = [b"".join([known[c] for c in chunks]) for chunks in split]
         for chunk in new:
             if len(chunk) > LONG_CHUNK:
