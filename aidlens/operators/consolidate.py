@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aidlens.functions.numeric import MONEY_DECIMAL, money
 from aidlens.operators.cleaning import add_year_fields, time_series_filter
 from aidlens.operators.reports import row_fingerprint
-from aidlens.sources.grants import GRANT_COLUMNS
+from aidlens.sources.grants import GRANT_COLUMNS, GRANTS_SCHEMA
 
 AMOUNT = "usd_disbursements_defl"
 FINGERPRINT = ("_fp64", "_fp32", "_nulls")
@@ -77,3 +78,27 @@ def funding_vintages(rows: DataFrame) -> DataFrame:
         F.sum("_grants").over(so_far).alias("grants"))
     final = F.max_by("funding", "as_of_month").over(by_year)
     return totals.withColumn("known_share", F.try_divide(F.col("funding"), final))
+
+
+def grant_revisions(rows: DataFrame) -> DataFrame:
+    """What changed from each report of a grant to the next, one row per changed column.
+
+    Reports of one moment are first reduced to the one that counts.  The delivery's own
+    columns (``reported_at``, ``reporting_batch``) always change and are left out.  Equal
+    means identical, padding and case included; null equals null.
+    """
+    versions = rows.where(F.col("row_id").isNotNull()).groupBy("row_id", "reported_at").agg(F.max(report_rank()).alias("_new"))
+    pairs = versions.withColumn("_old", F.lag("_new").over(Window.partitionBy("row_id").orderBy("reported_at"))).where(F.col("_old").isNotNull())
+
+    def change(field: T.StructField) -> Column:
+        old, new = F.col(f"_old.{field.name}"), F.col(f"_new.{field.name}")
+        text, number = (old, new), (F.lit(None).cast("double"),) * 2
+        if not isinstance(field.dataType, T.StringType):
+            text, number = (F.lit(None).cast("string"),) * 2, text
+        row = F.struct(F.lit(field.name).alias("column_name"), text[0].alias("old_text"), text[1].alias("new_text"),
+                       number[0].alias("old_number"), number[1].alias("new_number"))
+        return F.when(~old.eqNullSafe(new), row)
+
+    compared = [f for f in GRANTS_SCHEMA.fields if f.name not in ("row_id", "reporting_batch", "reported_at")]
+    changes = F.explode(F.array_compact(F.array(*map(change, compared)))).alias("_c")
+    return pairs.select("row_id", "reported_at", changes).select("row_id", "reported_at", "_c.*")

@@ -163,6 +163,26 @@ def funding_shortfall(grants_clean: DataFrame, country_codes: DataFrame) -> Data
     return out.withColumn("priority", F.row_number().over(order).cast("int"))
 
 
+def allocate_budget(shortfall: DataFrame, budget: float, year: int | None = None) -> DataFrame:
+    """Spread ``budget`` (millions) over one year's countries and sectors so that the worst-served rise first.
+
+    ``shortfall`` is the result of :func:`funding_shortfall`; the year is its latest by default.
+    All that get money end at one level of adequacy.  For the worst-served k places, the level
+    that the budget alone would lift them to is (budget + their funding) / their expected
+    funding; the smallest of these over all k is the level sought.
+    """
+    if budget <= 0:
+        raise ValueError("the budget must be above 0")
+    wanted = F.lit(year) if year is not None else shortfall.agg(F.max("year_clean")).scalar()
+    rows = shortfall.where(F.col("year_clean") == wanted).withColumn("_served", F.col("cs_funding") / F.col("expected_funding"))
+    worst = Window.partitionBy("year_clean").orderBy("_served")
+    reached = (F.lit(float(budget)) + F.sum("cs_funding").over(worst)) / F.sum("expected_funding").over(worst)
+    levelled = rows.withColumn("_reached", reached).withColumn("_level", F.min("_reached").over(Window.partitionBy("year_clean")))
+    extra = F.greatest(F.col("_level") * F.col("expected_funding") - F.col("cs_funding"), F.lit(0.0))
+    return levelled.select("country_iso3", "sector_description", "cs_funding", "expected_funding", F.round(extra, 6).alias("extra_funding"),
+                           ((F.col("cs_funding") + extra) / F.col("expected_funding")).alias("adequacy_after"))
+
+
 REGIONAL_COLUMNS = (
     "year_clean", "region_macro", "sector_description", "cs_funding", "c_funding", "s_funding", "g_funding",
     "country_sector_share", "country_total_share", "fai_score", "burden_score", "grant_count",

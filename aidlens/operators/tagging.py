@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aidlens.functions.numeric import int_code
+from aidlens.functions.numeric import int_code, money_sum
 from aidlens.functions.parsing import GOAL_COUNT, parse_goal_targets
 from aidlens.functions.text import is_blank
 
@@ -114,3 +114,26 @@ def add_goal_names(df: DataFrame, goal_names: DataFrame, goal: str = "sdg_goal")
     """Attach ``sdg_goal_name`` by goal number (left join on a 17-row table)."""
     names = goal_names.select(F.col("goal_id").alias("_goal_id"), F.col("goal_name").alias("sdg_goal_name"))
     return df.join(names, F.col(goal) == F.col("_goal_id"), "left").drop("_goal_id")
+
+
+MOST_GOALS = 3  # that the lookup gives a code
+
+
+def suggest_goal_mappings(grants: DataFrame, subsector_goals: DataFrame, min_share: float = 0.25) -> DataFrame:
+    """Goals for each five-digit purpose code, learned from the grants that state their targets.
+
+    A goal is suggested if at least ``min_share`` of a code's stating grants name it, the three
+    most frequent at most.  ``waiting_grants`` state nothing and depend on the lookup.
+    """
+    blank = is_blank("sdg_focus")
+    rows = grants.select(int_code("subsector").alias("_code"), parse_goal_targets("sdg_focus").alias("_goals"), blank.alias("_waits"),
+                         "usd_disbursements_defl").where(F.col("_code").between(10000, 99999))
+    named = [F.struct((-F.count_if(F.array_contains("_goals", g))).alias("n"), F.lit(g).alias("goal")) for g in range(1, GOAL_COUNT + 1)]
+    codes = rows.groupBy("_code").agg(
+        F.count_if(F.size("_goals") > 0).alias("stating_grants"), F.array_sort(F.array(*named)).alias("_named"),
+        F.count_if("_waits").alias("waiting_grants"), money_sum(F.when(F.col("_waits"), F.col("usd_disbursements_defl"))).alias("_funding"))
+    often = F.filter(F.slice("_named", 1, MOST_GOALS), lambda g: (g["n"] < 0) & (-g["n"] >= F.col("stating_grants") * min_share))
+    mapped = subsector_goals.select(F.col("subsector_code").alias("_known"), F.array_sort("goals").alias("mapped_goals"))
+    return codes.join(mapped, F.col("_code") == F.col("_known"), "left").select(
+        F.col("_code").alias("subsector_code"), "mapped_goals", "stating_grants", F.array_sort(F.transform(often, lambda g: g["goal"])).alias("suggested_goals"),
+        "waiting_grants", F.coalesce("_funding", F.lit(0.0)).alias("waiting_funding"))

@@ -17,6 +17,7 @@ from aidlens.functions import sqltext as q
 from aidlens.operators import consolidate
 from aidlens.operators.consolidate import FINGERPRINT, distinct_reports, latest_reports
 from aidlens.operators.reports import row_fingerprint
+from aidlens.operators.search import search_grants as search
 from aidlens.plans.dataset import Dataset
 from aidlens.session import run_folder
 from aidlens.sources.grants import GRANT_COLUMNS, GRANTS_SCHEMA
@@ -98,3 +99,38 @@ y AS (SELECT year_clean, min(as_of_month) AS first_month FROM t GROUP BY year_cl
 f AS (SELECT year_clean, as_of_month, coalesce(funding, 0) AS funding, coalesce(grants, 0) AS grants
   FROM y JOIN months ON as_of_month >= first_month LEFT JOIN t USING (year_clean, as_of_month))
 SELECT *, funding / nullif(max_by(funding, as_of_month) OVER (PARTITION BY year_clean), 0) AS known_share FROM f"""
+
+
+def grant_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """What donors changed in each re-report of a grant, column by column."""
+    return consolidate.grant_revisions(Dataset(spark, root).raw)
+
+
+def _revision_sql(column: T.StructField) -> str:
+    name = column.name
+    kinds = ("{0}", "NULL::DOUBLE") if isinstance(column.dataType, T.StringType) else ("NULL::VARCHAR", "{0}")
+    values = ", ".join(kind.format(f"{side}.{name}") for kind in kinds for side in ("o", "n"))
+    return f"""SELECT n.row_id, n.reported_at, '{name}' AS column_name, {values} FROM v n JOIN v o
+  ON o.row_id = n.row_id AND o.place = n.place - 1 WHERE o.{name} IS DISTINCT FROM n.{name}"""
+
+
+_COMPARED = [f for f in GRANTS_SCHEMA.fields if f.name not in ("row_id", "reporting_batch", "reported_at")]
+GRANT_REVISIONS_SQL = f"""{q.WITH_LOADED},
+one AS (SELECT * FROM loaded WHERE row_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY row_id, reported_at ORDER BY {_RANK}) = 1),
+v AS (SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY reported_at) AS place FROM one)
+{" UNION ALL ".join(map(_revision_sql, _COMPARED))}"""
+
+
+def search_grants(spark: SparkSession, root: str, query: str = "water clinics", n: int = 20) -> DataFrame:
+    """The current grants whose title and description best match a few words."""
+    return search(latest_reports(Dataset(spark, root).raw), query, n)
+
+
+# Finds "water clinics".  Accents are removed by strip_accents, which covers Latin letters.
+SEARCH_GRANTS_SQL = f"""{CONSOLIDATE_GRANTS_SQL.replace("SELECT *, CAST", ", c AS (SELECT *, CAST")}),
+w AS (SELECT row_id, grant_title, regexp_extract_all(lower(strip_accents(concat(grant_title, ' ', grant_description))), '[\\p{{L}}\\p{{Nd}}]+') AS words FROM c),
+t AS (SELECT *, len(words) AS len, len(list_filter(words, lambda x: x = 'water')) AS a, len(list_filter(words, lambda x: x = 'clinics')) AS b FROM w),
+g AS (SELECT count(*) AS n, avg(len) AS mean, count_if(a > 0) AS da, count_if(b > 0) AS db FROM t),
+s AS (SELECT row_id, grant_title, round(ln(1 + (n - da + 0.5) / (da + 0.5)) * 2.2 * a / (a + 1.2 * (0.25 + 0.75 * len / mean))
+  + ln(1 + (n - db + 0.5) / (db + 0.5)) * 2.2 * b / (b + 1.2 * (0.25 + 0.75 * len / mean)), 6) AS score FROM t, g WHERE a + b > 0)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, row_id) AS INTEGER) AS rank, row_id, grant_title, score FROM s QUALIFY rank <= 20"""

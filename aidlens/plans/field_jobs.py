@@ -23,6 +23,7 @@ from aidlens.operators.enrich import add_country_iso3, unmatched_countries
 from aidlens.operators.enrich import suggest_country_codes as code_suggestions
 from aidlens.operators.index import eligible_rows
 from aidlens.operators.tagging import add_assigned_goals, add_inferred_goals, add_parsed_goals
+from aidlens.operators.tagging import suggest_goal_mappings as mapping_suggestions
 from aidlens.plans.dataset import Dataset
 
 
@@ -181,4 +182,18 @@ SELECT row_id, goals, CASE WHEN len(goals) = 0 THEN 'none' WHEN stated THEN 'par
 FROM assigned"""
 
 
-
+def suggest_goal_mappings(spark: SparkSession, root: str, min_share: float = 0.25) -> DataFrame:
+    """Goals for purpose codes, proposed from the grants that state their targets."""
+    ds = Dataset(spark, root)
+    return mapping_suggestions(ds.raw, ds.lookups.subsector_goals, min_share)
+
+
+SUGGEST_GOAL_MAPPINGS_SQL = f"""{q.WITH_ROUTED},
+r AS (SELECT {q.int_code('subsector')} AS code, * FROM routed WHERE code BETWEEN 10000 AND 99999),
+c AS (SELECT code, count_if(len(parsed_goals) > 0) AS stating, count_if(NOT stated) AS waiting,
+  coalesce({q.money_sum('CASE WHEN NOT stated THEN usd_disbursements_defl END')}, 0) AS funding FROM r GROUP BY code),
+g AS (SELECT code, goal, count(*) AS n FROM (SELECT code, unnest(parsed_goals) AS goal FROM r) GROUP BY code, goal
+  QUALIFY row_number() OVER (PARTITION BY code ORDER BY count(*) DESC, goal) <= 3),
+s AS (SELECT code, list(goal ORDER BY goal) AS goals FROM g JOIN c USING (code) WHERE n >= 0.25 * stating GROUP BY code)
+SELECT c.code AS subsector_code, list_sort(sub.goals) AS mapped_goals, stating AS stating_grants, coalesce(s.goals, []) AS suggested_goals,
+  waiting AS waiting_grants, funding AS waiting_funding FROM c LEFT JOIN s USING (code) LEFT JOIN sub ON sub.code = c.code"""

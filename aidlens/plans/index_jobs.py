@@ -10,6 +10,7 @@ from aidlens.operators import index as idx
 from aidlens.operators.cleaning import add_year_fields, clean_labels
 from aidlens.operators.tagging import explode_goals
 from aidlens.plans.dataset import Dataset
+from aidlens.sources.store import stored
 
 _CELL_SQL = q.WITH_ELIGIBLE + ", " + q.index_sql("elig", "sector_description")
 
@@ -67,6 +68,19 @@ SELECT *, CAST(row_number() OVER (PARTITION BY year_clean ORDER BY shortfall DES
   AS priority FROM t"""
 
 
+def allocate_budget(spark: SparkSession, root: str, budget: float = 10.0, year: int | None = None) -> DataFrame:
+    """How to spread new money (millions) so that the worst-served countries and sectors rise first."""
+    return idx.allocate_budget(stored(funding_shortfall(spark, root), "shortfall"), budget, year)
+
+
+ALLOCATE_BUDGET_SQL = f"""WITH f AS ({FUNDING_SHORTFALL_SQL}),
+y AS (SELECT *, cs_funding / expected_funding AS served FROM f WHERE year_clean = (SELECT max(year_clean) FROM f)),
+l AS (SELECT min(reached) AS level FROM (SELECT (10 + sum(b.cs_funding)) / sum(b.expected_funding) AS reached
+  FROM (SELECT DISTINCT served FROM y) a JOIN y b ON b.served <= a.served GROUP BY a.served))
+SELECT country_iso3, sector_description, cs_funding, expected_funding,
+  round(greatest(level * expected_funding - cs_funding, 0), 6) AS extra_funding, greatest(level, served) AS adequacy_after FROM y, l"""
+
+
 def adequacy_summary(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
     ds = Dataset(spark, root)
     return idx.index_summary(idx.adequacy_index(ds.for_index, ds.lookups.country_codes, ordered=False), threshold)

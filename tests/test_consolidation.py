@@ -4,7 +4,8 @@ from datetime import datetime
 
 import pytest
 
-from aidlens.operators.consolidate import funding_vintages
+from aidlens.operators.consolidate import funding_vintages, grant_revisions
+from aidlens.operators.search import search_grants
 from aidlens.plans.consolidation import CURRENT, UNIDENTIFIED, merge_delivery
 from aidlens.sources.grants import GRANT_COLUMNS, GRANTS_SCHEMA
 from aidlens.sources.store import TableStore
@@ -71,3 +72,22 @@ def test_a_report_that_changes_the_year_moves_the_amount(spark):
 def test_vintages_ignore_period_totals_and_rows_without_identifier(spark):
     rows = [grant("1", "2021-01-05", 2.0, year="2020-2023"), grant(None, "2021-03-05", 2.0), grant("2", "2021-02-28", 1.0)]
     assert vintages(spark, rows) == {(2021, "2021-02"): (1.0, 1, 1.0), (2021, "2021-03"): (1.0, 1, 1.0)}
+
+
+def test_revisions_list_each_changed_column(spark):
+    rows = [grant("1", "2021-01-05", 1.0, country="Peru"), grant("1", "2021-03-05", 2.0, country="Peru "), grant("1", "2021-03-05", 2.0, country="Peru "),
+            grant("1", "2021-05-05", 1.0, country=None), grant("2", "2021-01-05"), grant(None, "2021-01-06"), grant(None, "2021-01-07", 2.0)]
+    found = grant_revisions(spark.createDataFrame(rows, GRANTS_SCHEMA)).orderBy("reported_at", "column_name").collect()
+    assert [(r["reported_at"].month, *tuple(r)[2:]) for r in found] == [
+        (3, "country", "Peru", "Peru ", None, None), (3, "usd_disbursements_defl", None, None, 1.0, 2.0),
+        (5, "country", "Peru ", None, None, None), (5, "usd_disbursements_defl", None, None, 2.0, 1.0)]
+
+
+def test_search_ignores_case_accents_and_order(spark):
+    texts = [("1", "Clínicas de água", None), ("2", "Water", "for clinics: WATER!"), ("3", None, "water-borne"), ("4", None, None), ("5", "Élan x2", "")]
+    grants = spark.createDataFrame(texts, "row_id string, grant_title string, grant_description string")
+    find = lambda query, n=20: [tuple(r)[:2] for r in search_grants(grants, query, n).collect()]
+    assert find("water clinics") == find("CLINICS, wáter water") == [(1, "2"), (2, "3")]
+    assert find("AGUA") == [(1, "1")] and find("elan") == find("X2") == [(1, "5")]
+    assert find("water", 1) == [(1, "2")] and find("nothing") == find("?!") == []
+    assert search_grants(grants.limit(0), "water").count() == 0

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from aidlens.operators import dashboard, medians, similarity
 from aidlens.operators.enrich import suggest_country_codes
-from aidlens.operators.index import funding_shortfall
+from aidlens.operators.index import allocate_budget, funding_shortfall
+from aidlens.operators.tagging import suggest_goal_mappings
 
 PAID = "organization_name string, country_iso3 string, sector_description string, usd_disbursements_defl double"
 
@@ -99,3 +100,22 @@ def test_unfunded_sectors_lack_their_whole_expected_amount(spark):
     assert [tuple(r)[1:] for r in found] == [
         ("MLI", "water", 0.0, 4.0, 4.0, 1), ("TGO", "health", 0.0, 3.0, 3.0, 2),
         ("TGO", "water", 6.0, 3.0, -3.0, 3), ("MLI", "health", 8.0, 4.0, -4.0, 4)]
+
+
+def test_a_budget_lifts_the_worst_served_to_one_level(spark):
+    rows = [(2022, "MLI", "health", 0.0, 4.0), (2022, "TGO", "health", 2.0, 4.0), (2022, "TGO", "water", 9.0, 3.0), (2021, "MLI", "water", 0.0, 9.0)]
+    shortfall = spark.createDataFrame(rows, "year_clean int, country_iso3 string, sector_description string, cs_funding double, expected_funding double")
+    given = {tuple(r)[:2]: (r["extra_funding"], r["adequacy_after"]) for r in allocate_budget(shortfall, 4.0).collect()}
+    assert given == {("MLI", "health"): (3.0, 0.75), ("TGO", "health"): (1.0, 0.75), ("TGO", "water"): (0.0, 3.0)}
+    little = {tuple(r)[:2]: r["extra_funding"] for r in allocate_budget(shortfall, 1.0, 2022).collect()}
+    assert little == {("MLI", "health"): 1.0, ("TGO", "health"): 0.0, ("TGO", "water"): 0.0}
+    with pytest.raises(ValueError):
+        allocate_budget(shortfall, 0)
+
+
+def test_goals_are_suggested_by_the_share_of_stating_grants(spark):
+    rows = [("11220.7", "3.1;4.1", 1.0)] * 3 + [("11220", "3;5;6;7", 1.0), ("11220", "  ", 2.0), ("11220", None, 4.0), ("11220", "junk", 8.0), ("110", "3", 1.0), (None, "3", 1.0)]
+    grants = spark.createDataFrame(rows, "subsector string, sdg_focus string, usd_disbursements_defl double")
+    lookup = spark.createDataFrame([(11220, [4])], "subsector_code int, goals array<int>")
+    assert [tuple(r) for r in suggest_goal_mappings(grants, lookup).collect()] == [(11220, [4], 4, [3, 4, 5], 2, 6.0)]
+    assert suggest_goal_mappings(grants, lookup, 0.5).first()["suggested_goals"] == [3, 4]

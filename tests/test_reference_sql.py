@@ -83,6 +83,10 @@ CASES = {
     "underserved_sectors_by_country": (ix.underserved_sectors_by_country, ix.UNDERSERVED_SECTORS_BY_COUNTRY_SQL),
     "consolidate_grants": (con.consolidate_grants, con.CONSOLIDATE_GRANTS_SQL),
     "funding_vintages": (con.funding_vintages, con.FUNDING_VINTAGES_SQL),
+    "grant_revisions": (con.grant_revisions, con.GRANT_REVISIONS_SQL),
+    "search_grants": (con.search_grants, con.SEARCH_GRANTS_SQL),
+    "allocate_budget": (ix.allocate_budget, ix.ALLOCATE_BUDGET_SQL),
+    "suggest_goal_mappings": (fields.suggest_goal_mappings, fields.SUGGEST_GOAL_MAPPINGS_SQL),
     "similar_donors": (dash.similar_donors, dash.SIMILAR_DONORS_SQL),
     "unusual_amounts": (dash.unusual_amounts, dash.UNUSUAL_AMOUNTS_SQL),
     "filter_cube": (dash.filter_cube, dash.FILTER_CUBE_SQL),
