@@ -1,15 +1,18 @@
 """Finding secrets through a trigram inverted index, with DataFrame operations only.
 
 A rule is a regular expression.  The literal parts that every match must hold
-give a Boolean query of trigrams.  One pass over the texts writes postings for
-the trigrams that some rule asks for; merging them by document shows which rules
-can match where.  Only those documents are searched with the rule itself.  Rules
-without a mandatory trigram, such as long hexadecimal strings, search all texts.
+give a Boolean query of trigrams.  One pass over the texts writes an index: for
+each trigram that some rule asks for, the list of documents that hold it, cut into
+blocks of documents so that no list outgrows a task.  Intersecting and uniting
+lists answers each rule's query, and only the documents found are searched with the
+rule itself.  Rules without a mandatory trigram, such as long hexadecimal strings,
+search all texts.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
 from re import _parser as regex_tree
 from typing import NamedTuple
 
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from aidlens.llm.tables import corpus_table, stored
 
 MOST_ALTERNATIVES = 16
+BLOCK_DOCS = 4_096
 
 
 class Rule(NamedTuple):
@@ -85,15 +89,20 @@ def trigrams(text: str) -> list[str]:
     return [text[i : i + 3] for i in range(len(text) - 2)]
 
 
-def can_match(rule: Rule, grams: Column) -> Column | None:
-    """The rule's Boolean query on the array of a text's trigrams; None if it has no mandatory trigram."""
-    query = None
-    for strings in mandatory_strings(rule.pattern):
-        any_of = F.lit(False)
-        for text in sorted(strings):
-            any_of = any_of | (F.size(F.array_intersect(grams, F.array(*map(F.lit, sorted(set(trigrams(text))))))) == len(set(trigrams(text))))
-        query = any_of if query is None else query & any_of
-    return query
+def posting_lists(docs: DataFrame, grams: list[str], block_docs: int = BLOCK_DOCS) -> DataFrame:
+    """The inverted index of ``docs`` (doc long, text): for each block of documents and each of ``grams`` in it, the documents that hold it."""
+    blocks = max(1, docs.count() // block_docs)
+    low = docs.select("doc", F.pmod("doc", F.lit(blocks)).alias("block"), F.lower("text").alias("low"))
+    present = F.array_compact(F.array(*[F.when(F.contains("low", F.lit(g)), F.lit(g)) for g in grams]))
+    return low.select("block", "doc", F.explode(present).alias("gram")).groupBy("block", "gram").agg(F.collect_set("doc").alias("docs"))
+
+
+def documents_to_search(rule: Rule, lists: Column) -> Column | None:
+    """The rule's Boolean query on a block's map from trigram to documents; None if it has no mandatory trigram."""
+    holding = lambda gram: F.coalesce(lists[gram], F.expr("cast(array() as array<bigint>)"))
+    query = [reduce(F.array_union, [reduce(F.array_intersect, map(holding, sorted(set(trigrams(text))))) for text in sorted(strings)])
+             for strings in mandatory_strings(rule.pattern)]
+    return reduce(F.array_intersect, query) if query else None
 
 
 def matches(text: Column, rule: Rule, place: int) -> Column:
@@ -125,18 +134,17 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RU
 
     Null texts count as empty.  Rows that repeat an id are searched each for itself.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    indexed = {r.kind: can_match(r, F.col("grams")) for r in rules}
+    text, doc = F.coalesce(F.col(text_col), F.lit("")), F.xxhash64(id_col)  # ids that share a hash are only searched more often
+    queries = {r.kind: query for r in rules if (query := documents_to_search(r, F.col("lists"))) is not None}
     wanted = sorted({g for r in rules for strings in mandatory_strings(r.pattern) for s in strings for g in trigrams(s)})
-    low = docs.select(F.col(id_col).alias("id"), F.lower(text).alias("low"))
-    present = F.array_compact(F.array(*[F.when(F.contains("low", F.lit(g)), F.lit(g)) for g in wanted]))
-    postings = low.select("id", F.explode(present).alias("gram"))
-    merged = postings.groupBy("id").agg(F.collect_set("gram").alias("grams"))
-    kinds = F.array_compact(F.array(*[F.when(q, F.lit(k)) for k, q in indexed.items() if q is not None]))
-    candidates = stored(merged.select(F.col("id").alias("_id"), kinds.alias("_kinds")).where(F.size("_kinds") > 0), "secret-candidates")
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text")).join(candidates, F.col("id").eqNullSafe(F.col("_id")), "left")
+    index = stored(posting_lists(docs.select(doc.alias("doc"), text.alias("text")), wanted), "secret-postings")
+    blocks = index.groupBy("block").agg(F.map_from_entries(F.collect_list(F.struct("gram", "docs"))).alias("lists"))
+    answers = blocks.select(F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), q.alias("docs")) for k, q in queries.items()])).alias("a"))
+    found = answers.select("a.kind", F.explode("a.docs").alias("_doc"))
+    candidates = stored(found.groupBy("_doc").agg(F.collect_set("kind").alias("_kinds")), "secret-candidates")
+    rows = docs.select(F.col(id_col).alias("id"), doc.alias("_key"), text.alias("text")).join(candidates, F.col("_key") == F.col("_doc"), "left")
     nothing = F.expr("cast(array() as array<struct<start:int,place:int,kind:string,end:int>>)")
-    spans = [F.when(F.array_contains("_kinds", r.kind) if indexed[r.kind] is not None else F.col("text").rlike(r.pattern),
+    spans = [F.when(F.array_contains("_kinds", r.kind) if r.kind in queries else F.col("text").rlike(r.pattern),
                     matches(F.col("text"), r, i)).otherwise(nothing) for i, r in enumerate(rules)]
     return rows.select("id", F.array_sort(F.concat(*spans)).alias("spans"))
 
