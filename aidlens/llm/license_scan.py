@@ -2,9 +2,8 @@
 
 Templates are cut into runs of words; of every window of run hashes the smallest
 is kept, in an index from hash to template and position.  Runs
-of a document that hit the index name a template and a diagonal.  Hits on
-neighbouring diagonals are chained, so that inserted or missing lines do not end a
-text.  Along each chain, the words of document and template are aligned within a
+of a document that hit the index name a template and a diagonal.  Hits that
+rise in both texts are chained, however much is inserted or missing between them.  Along each chain, the words of document and template are aligned within a
 band, which gives the share of the template that is matched and where it stands.
 """
 
@@ -12,7 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import lru_cache
@@ -60,9 +59,10 @@ RUN_WORDS = 3
 WINDOW = 2
 BAND = 4
 LEAST_COVERAGE = 0.8
-#: Words that may be inserted or missing between two hits of one text, and how many earlier hits are tried across diagonals.
+#: A chain that goes on within so many words loses one hit by the change; from further away it loses ``FAR_COST``,
+#: so that only parts with more hits than chance gives are joined over any distance.
 REACH = 200
-EARLIER = 64
+FAR_COST = 5
 WORD = re.compile(r"\w+")
 SPAN = "array<struct<license:string,coverage:double,start:int,end:int>>"
 
@@ -75,22 +75,41 @@ def fingerprints(words: list[str]) -> list[tuple[int, int]]:
 
 
 def chains(hits: list[tuple[int, int]], least: int) -> list[list[tuple[int, int]]]:
-    """Hits (place in text, place in template) joined in rising order, best chains first; a change of diagonal costs one hit."""
-    hits, score, back, latest = sorted(hits), [], [], {}
+    """Hits (place in text, place in template) joined in rising order, best chains first.
+
+    A chain scores its hits less what its changes of diagonal cost.  The best earlier hit at any distance comes
+    from a tree of running maxima over the places in the template.
+    """
+    hits, score, back, latest = sorted(hits, key=lambda h: (h[0], -h[1])), [], [], {}
+    size = 1 + max(at for _, at in hits)
+    best_before = [(0, -1)] * (size + 1)
     for k, (i, at) in enumerate(hits):
-        best, via = 1, latest.get(i - at, -1)
-        apart = i - hits[via][0] if via >= 0 else REACH + 1
+        best, via, apart = 1, latest.get(i - at, -1), REACH + 1
+        if via >= 0:
+            apart = i - hits[via][0]
         if apart <= REACH:
             best = score[via] + 1
         else:
             via = -1
         if apart > 2 * BAND:
-            for j in range(k - 1, max(-1, k - 1 - EARLIER), -1):
-                if score[j] > best and 0 < i - hits[j][0] <= REACH and 0 < at - hits[j][1] <= REACH:
+            for j in range(k - 1, -1, -1):
+                if i - hits[j][0] > REACH:
+                    break
+                if score[j] > best and i > hits[j][0] and 0 < at - hits[j][1] <= REACH:
                     best, via = score[j], j
+            place = at
+            while place:
+                far, j = best_before[place]
+                if far + 1 - FAR_COST > best:
+                    best, via = far + 1 - FAR_COST, j
+                place &= place - 1
         score.append(best)
         back.append(via)
         latest[i - at] = k
+        place = at + 1
+        while place <= size:
+            best_before[place] = max(best_before[place], (best, k))
+            place += place & -place
     used, found = set(), []
     for k in sorted(range(len(hits)), key=lambda k: -score[k]):
         chain = []
@@ -156,13 +175,15 @@ def license_spans(text: Column, templates: Mapping[str, str] = TEMPLATES, least:
             for chain in chains(places, needed[name]) if len(places) >= needed[name] else ():
                 matched, first, last = align(own, words[name], chain)
                 if matched >= least * len(words[name]):
-                    spans.append((matched, matched / len(words[name]), name, first, last))
+                    spans.append((matched, matched / len(words[name]), name, first, last, [i for i, _ in chain]))
         # Of texts inside each other, such as a licence and its opening, the one with most words matched counts.
+        # What merely stands in a gap of another text, where that has no hits, counts as well.
         kept: list[tuple] = []
-        for span in sorted(spans, key=lambda s: (-s[0], -s[1], s[2:])):
-            if not any(k[3] <= span[3] and span[4] <= k[4] for k in kept):
+        for span in sorted(spans, key=lambda s: (-s[0], -s[1], s[2:5])):
+            _, _, _, first, last, _ = span
+            if not any(k[3] <= first and last <= k[4] and bisect_left(k[5], first - RUN_WORDS + 1) < bisect_right(k[5], last) for k in kept):
                 kept.append(span)
-        return sorted(((name, share, found[first].start(), found[last].end()) for _, share, name, first, last in kept), key=lambda s: s[2:])
+        return sorted(((name, share, found[first].start(), found[last].end()) for _, share, name, first, last, _ in kept), key=lambda s: s[2:])
 
     def scan_all(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
