@@ -19,7 +19,8 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -40,6 +41,21 @@ COMMIT_SCHEMA = T.StructType(
 # Reading the commits folder: the folder name supplies ``commit`` as text.
 COMMITS_READ_SCHEMA = T.StructType(COMMIT_SCHEMA.fields + [T.StructField("commit", T.StringType())])
 
+# Values of a partitioned table for which one task writes at the same time.  Rows with
+# further values are sorted first.
+OPEN_FILES = 64
+
+
+@contextmanager
+def unsorted_partitions(spark: SparkSession) -> Iterator[None]:
+    """Partitioned tables are written in one pass, with a file open for each value, instead of sorted first."""
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -78,9 +94,9 @@ class TableStore:
         written, which it gets by name.
 
         ``partitions`` names the column whose values get folders of their own, by table.
-        Rows are gathered by it first, in pieces of even size, so that no value gets many
-        small files and a frequent one isn't written by one task.  Read back, that column
-        comes last, and filters on it skip the folders of other values.
+        Each task writes its rows straight to them: no row is shuffled or sorted, and a
+        value gets one file from each task that has it.  Read back, that column comes
+        last, and filters on it skip the folders of other values.
 
         With ``count_rows`` the commit record carries each table's row count,
         read back from the written files.
@@ -92,10 +108,11 @@ class TableStore:
         def write(name: str, df: DataFrame) -> None:
             path = self._version_path(version, name)
             by = (partitions or {}).get(name)
-            w = (df.hint("rebalance", by).write.partitionBy(by) if by else df.write).mode("errorifexists").format(fmt)
+            w = (df.write.partitionBy(by) if by else df.write).mode("errorifexists").format(fmt)
             for k, v in (writer_options or {}).items():
                 w = w.option(k, v)
-            w.save(path)
+            with unsorted_partitions(self.spark):
+                w.save(path)
             paths[name] = path
             counts[name] = self._count(path, fmt, df.schema, writer_options) if count_rows else None
 

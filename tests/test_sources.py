@@ -235,3 +235,13 @@ def test_dashboard_extracts_keep_every_value(spark, odd_dir):
             assert got[:-1] == want[:-1]
             assert got.total == pytest.approx(want.total)
     assert not found
+
+
+def test_partitioned_tables_are_written_without_a_shuffle(spark, scratch_dir):
+    rows = spark.range(0, 900, 1, 3).select("id", F.spark_partition_id().alias("task"), (F.col("id") % 4).cast("int").alias("year"))
+    store = TableStore(spark, scratch_dir)
+    store.publish({"t": rows}, count_rows=False, partitions={"t": "year"})
+    back = store.read("t")
+    assert sorted(tuple(r) for r in back.select("id", "year").collect()) == [(i, i % 4) for i in range(900)]
+    files = back.groupBy(F.input_file_name()).agg(F.count_distinct("task").alias("tasks")).collect()
+    assert len(files) == 12 and {r["tasks"] for r in files} == {1}
