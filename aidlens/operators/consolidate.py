@@ -38,8 +38,32 @@ def latest_reports(rows: DataFrame) -> DataFrame:
 
 
 def distinct_reports(rows: DataFrame) -> DataFrame:
-    """``row_id`` and fingerprint of every distinct row: a few bytes each, however long the texts are."""
-    return rows.where(F.col("row_id").isNotNull()).select("row_id", *row_fingerprint(GRANT_COLUMNS)).distinct()
+    """``row_id``, ``reported_at`` and fingerprint of every distinct row: a few bytes each, however long the texts are."""
+    return rows.where(F.col("row_id").isNotNull()).select("row_id", "reported_at", *row_fingerprint(GRANT_COLUMNS)).distinct()
+
+
+def changed_grants(fresh: DataFrame) -> DataFrame:
+    """Each grant among new distinct reports: how many it has (``versions``) and the time of the last (``latest``)."""
+    return fresh.groupBy("row_id").agg(F.count(F.lit(1)).alias("versions"), F.max("reported_at").alias("latest"))
+
+
+def merge_reports(current: DataFrame, delivery: DataFrame, changed: DataFrame) -> DataFrame:
+    """The current table, where each of the ``changed`` grants has its row that counts and all its versions.
+
+    Every step works by ``row_id``, so a row with its texts is shuffled once at most.  If
+    ``changed`` is small enough to be broadcast, other grants aren't shuffled at all.
+    """
+    # Both joins below start from the same rows, which lets Spark shuffle them once for both.
+    current = current.where(F.col("row_id").isNotNull())
+    # An earlier report can't count.  Not an equality, which Spark would make a key of the join and shuffle by.
+    last = F.coalesce(F.col("reported_at") >= F.col("latest"), F.col("latest").isNull())
+    arrived = delivery.join(changed, "row_id").where(last).groupBy("row_id").agg(
+        F.max(report_rank()).alias("_new"), F.max("versions").alias("_more"))
+    replaced = current.join(changed, "row_id", "left_semi").select("row_id", report_rank().alias("_old"), F.col("versions").alias("_before"))
+    merged = arrived.join(replaced, "row_id", "left").select(
+        F.greatest("_new", "_old").alias("_best"), (F.col("_more") + F.coalesce("_before", F.lit(0))).alias("versions"))
+    return current.join(changed, "row_id", "left_anti").unionByName(
+        merged.select(*[F.col(f"_best.{c}").alias(c) for c in GRANT_COLUMNS], "versions"))
 
 
 def report_month() -> Column:

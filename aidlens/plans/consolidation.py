@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from aidlens.functions import sqltext as q
 from aidlens.operators import consolidate
-from aidlens.operators.consolidate import FINGERPRINT, distinct_reports, latest_reports
+from aidlens.operators.consolidate import FINGERPRINT, changed_grants, distinct_reports, latest_reports, merge_reports
 from aidlens.operators.reports import row_fingerprint
 from aidlens.operators.search import search_grants as search
 from aidlens.plans.dataset import Dataset
@@ -52,19 +52,13 @@ def merge_delivery(store: TableStore, delivery: DataFrame) -> DataFrame:
     delivery = delivery.select(*GRANT_COLUMNS)
 
     fresh = stored(_null_safe_anti(distinct_reports(delivery), before[SEEN], ("row_id", *FINGERPRINT)), "fresh-reports")
-    changed = stored(fresh.groupBy("row_id").agg(F.count(F.lit(1)).alias("versions")), "changed-grants")
-    arrived = latest_reports(delivery.join(changed, "row_id", "left_semi")).join(changed, "row_id")
-    replaced = before[CURRENT].join(changed, "row_id", "left_semi")
-    compared = arrived.select(*CURRENT_SCHEMA.names).unionByName(replaced)
-    counted = compared.groupBy("row_id").agg(
-        F.max(consolidate.report_rank()).alias("_best"), F.sum("versions").alias("versions"))
-    merged = counted.select(*[F.col(f"_best.{c}").alias(c) for c in GRANT_COLUMNS], "versions")
+    changed = stored(changed_grants(fresh), "changed-grants")
 
     nameless = delivery.where(F.col("row_id").isNull()).unionByName(before[UNIDENTIFIED])
     nameless = nameless.withColumns(dict(zip(FINGERPRINT, row_fingerprint(GRANT_COLUMNS)))).dropDuplicates(list(FINGERPRINT))
     published = store.publish({
-        CURRENT: before[CURRENT].join(changed, "row_id", "left_anti").unionByName(merged),
-        SEEN: before[SEEN].unionByName(fresh),
+        CURRENT: merge_reports(before[CURRENT], delivery, changed),
+        SEEN: before[SEEN].unionByName(fresh.select(*SEEN_SCHEMA.names)),
         UNIDENTIFIED: nameless.select(*GRANT_COLUMNS),
     }, count_rows=False)
     return store.read(CURRENT, CURRENT_SCHEMA, version=published.version)

@@ -4,9 +4,9 @@ from datetime import datetime
 
 import pytest
 
-from aidlens.operators.consolidate import funding_vintages, grant_revisions
+from aidlens.operators.consolidate import changed_grants, distinct_reports, funding_vintages, grant_revisions, merge_reports
 from aidlens.operators.search import search_grants
-from aidlens.plans.consolidation import CURRENT, UNIDENTIFIED, merge_delivery
+from aidlens.plans.consolidation import CURRENT, CURRENT_SCHEMA, UNIDENTIFIED, merge_delivery
 from aidlens.sources.grants import GRANT_COLUMNS, GRANTS_SCHEMA
 from aidlens.sources.store import TableStore
 
@@ -52,6 +52,28 @@ def test_an_empty_delivery_leaves_an_empty_table(spark, scratch_dir):
     assert store.read(CURRENT).columns[-1] == "versions"
 
 
+@pytest.mark.parametrize("broadcast_limit, shuffles", [("-1", 2), ("10MB", 1)])
+def test_a_merge_shuffles_each_text_once_at_most(spark, scratch_dir, broadcast_limit, shuffles):
+    first = [grant(str(i), "2021-01-05", grant_title="first") for i in range(40)]
+    again = [grant(str(i), "2021-02-05", grant_title="again") for i in range(20, 60)]
+    spark.createDataFrame([(*r, 1) for r in first], CURRENT_SCHEMA).write.parquet(f"{scratch_dir}/current")
+    spark.createDataFrame(again, GRANTS_SCHEMA).write.parquet(f"{scratch_dir}/delivery")
+    delivery = spark.read.parquet(f"{scratch_dir}/delivery")
+    changed_grants(distinct_reports(delivery)).write.parquet(f"{scratch_dir}/changed")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    try:
+        merged = merge_reports(spark.read.parquet(f"{scratch_dir}/current"), delivery, spark.read.parquet(f"{scratch_dir}/changed"))
+        found = {r["row_id"]: (r["grant_title"], r["versions"]) for r in merged.collect()}
+        plan = merged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert found == {str(i): ("first" if i < 20 else "again", 2 if 20 <= i < 40 else 1) for i in range(60)}
+    # The rest of the shuffles carry changed grants: identifiers, numbers and times.
+    changed = 2 if broadcast_limit == "-1" else 0
+    assert plan.count(" Exchange hashpartitioning(") - plan.count("], Exchange hashpartitioning(") == shuffles + changed, plan
+
+
 def vintages(spark, rows):
     found = funding_vintages(spark.createDataFrame(rows, GRANTS_SCHEMA)).collect()
     return {(r["year_clean"], r["as_of_month"]): (r["funding"], r["grants"], r["known_share"]) for r in found}
