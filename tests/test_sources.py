@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aidlens.sources.extracts import read_csv_extract, write_csv_extract
+from aidlens.sources.extracts import ROWS_PER_FILE, read_csv_extract, write_csv_extract
 from aidlens.sources.grants import GRANT_COLUMNS, MissingColumnError, conform_grants, load_grants
 from aidlens.sources.store import TableStore
 
@@ -237,6 +237,15 @@ def test_dashboard_extracts_keep_every_value(spark, odd_dir):
     assert not found
 
 
+def test_csv_files_stay_short_enough_for_one_task(spark, scratch_dir):
+    df = spark.range(0, 2 * ROWS_PER_FILE + 1, 1, 1)
+    write_csv_extract(df, scratch_dir + "/long")
+    back = read_csv_extract(spark, scratch_dir + "/long", df.schema, as_written=True)
+    assert back.distinct().count() == 2 * ROWS_PER_FILE + 1
+    lengths = spark.read.text(scratch_dir + "/long").groupBy(F.input_file_name()).count().collect()
+    assert max(r["count"] for r in lengths) == ROWS_PER_FILE + 1  # and the header
+
+
 def test_partitioned_tables_are_written_without_a_shuffle(spark, scratch_dir):
     rows = spark.range(0, 900, 1, 3).select("id", F.spark_partition_id().alias("task"), (F.col("id") % 4).cast("int").alias("year"))
     store = TableStore(spark, scratch_dir)
