@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aidlens.plans.stage_jobs import csv_extract
 from aidlens.sources.extracts import ROWS_PER_FILE, read_csv_extract, write_csv_extract
 from aidlens.sources.grants import GRANT_COLUMNS, MissingColumnError, conform_grants, load_grants
 from aidlens.sources.store import TableStore
@@ -254,3 +255,9 @@ def test_partitioned_tables_are_written_without_a_shuffle(spark, scratch_dir):
     assert sorted(tuple(r) for r in back.select("id", "year").collect()) == [(i, i % 4) for i in range(900)]
     files = back.groupBy(F.input_file_name()).agg(F.count_distinct("task").alias("tasks")).collect()
     assert len(files) == 12 and {r["tasks"] for r in files} == {1}
+
+
+def test_an_exported_table_is_read_by_several_tasks_even_if_one_wrote_it(spark):
+    exported = csv_extract(spark.range(0, ROWS_PER_FILE + 1, 1, 1), "long_csv")
+    assert len(exported.inputFiles()) == 2
+    assert exported.distinct().count() == ROWS_PER_FILE + 1
