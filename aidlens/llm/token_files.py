@@ -33,11 +33,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer
+from tokenizers.models import Model
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, Split
 
 from aidlens.llm.tables import corpus_table, stored
 from aidlens.llm.word_bpe import SPACES, read_tokenizer
@@ -46,41 +49,85 @@ from aidlens.session import run_folder
 MAGIC = b"PLANES01"
 BLOCK_IDS = 65_536
 REMEMBERED_WORDS = 1_000_000
+REMEMBERED_PIECES = 300_000
 LONG_CHUNK = 256
 MORE_SPLITS = "\x1c\x1d\x1e\x1f"  # white space to str.split, but not to the tokenizer
+BETWEEN = b"\xff" * 4  # between the ids of two words: the highest byte of an id is never 255
+BYTE_LEVEL_SPACE = "\u0120"
 SHARDS = "path string, docs long, n_tokens long, first_doc_id long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
+def word_pattern(pre_tokenizer: dict | None) -> str | None:
+    """The pattern whose matches are a byte-level tokenizer's pieces, if it cuts text by just that."""
+    match (pre_tokenizer or {}).get("pretokenizers"):
+        case [{"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+              {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False}]:
+            return pattern
+    return None
+
+
+class PieceIds(dict):
+    """Ids of the pieces that a tokenizer cuts words into, from its model when first asked for."""
+
+    def __init__(self, model: Model):
+        self.tokenize = model.tokenize
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self.update({" ": BETWEEN, BYTE_LEVEL_SPACE: BETWEEN})
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = [t.id for t in self.tokenize(piece)]
+        found = struct.pack(f"<{len(ids)}I", *ids)
+        if len(piece) <= LONG_CHUNK:
+            self[piece] = found
+        return found
+
+
 class ChunkEncoder:
     """Encodes texts with the tokenizers library, remembering the ids of recurring words.
 
     For tokenizers that drop white space, no token spans it: encoding the words
-    one by one gives the ids of the whole text.
+    one by one gives the ids of the whole text.  New words are often known ones with
+    other capitals or punctuation.  So where the tokenizer cuts words by a pattern,
+    they are cut first, and only new pieces go through the library's model.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.normalize = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
         self.spaces = re.compile(f"[{SPACES}]+")
         self.known: dict[str, bytes] = {}
-        special = self.tokenizer.get_added_tokens_decoder()
-        self.mark, self.mark_text = next(((i, t.content) for i, t in special.items() if t.special), (None, ""))
+        self.pieces = PieceIds(self.tokenizer.model)
+        added = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
+        self.added = added | set(map(self.normalize, added))
+        self.pattern = word_pattern(json.loads(tokenizer_json)["pre_tokenizer"])
+        if self.pattern:
+            with_spaces = f"{self.pattern}| "
+            self.cut_ascii = regex.compile(with_spaces).findall
+            self.cut = Sequence([Split(Regex(with_spaces), "removed", invert=True), ByteLevel(add_prefix_space=False, use_regex=False)])
 
     def split(self, text: str) -> list[str]:
         """The text's words.  ``str.split`` is faster but also cuts at four control characters."""
-        return self.spaces.split(text) if any(c in text for c in MORE_SPLITS) else text.split()
+        return [c for c in self.spaces.split(text) if c] if any(c in text for c in MORE_SPLITS) else text.split()
 
     def ids(self, chunks: list[str]) -> list[bytes]:
-        """Ids of each of many short chunks, from one call with a special token between them."""
-        if self.mark is not None:
-            joined = self.tokenizer.encode_batch_fast([self.mark_text.join(chunks)], add_special_tokens=False)
-            found = np.array(joined[0].ids, "<u4")
-            marks = np.flatnonzero(found == self.mark)
-            if len(marks) == len(chunks) - 1:  # otherwise a chunk holds the special token itself
-                data, marks = found.tobytes(), (4 * marks).tolist()
-                return [data[a:b] for a, b in zip([0, *(m + 4 for m in marks)], [*marks, len(data)])]
+        """Ids of each of many short chunks."""
+        joined = " ".join(chunks)
+        text = self.normalize(joined)
+        # Added tokens are looked for before anything is cut.
+        if self.pattern and not any(t in joined or t in text for t in self.added):
+            if text.isascii() and text.isprintable():
+                pieces = self.cut_ascii(text)
+            else:
+                pieces = [piece for piece, _ in self.cut.pre_tokenize_str(text)]
+            found = b"".join([self.pieces[p] for p in pieces]).split(BETWEEN)
+            if len(found) == len(chunks):
+                return found
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -89,10 +136,13 @@ class ChunkEncoder:
         known = self.known
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        new = list({c for chunks in split for c in chunks} - known.keys())
-        for at in range(0, len(new), 1_000):
-            part = new[at : at + 1_000]
-            known.update(zip(part, self.ids(part), strict=True))
+        if len(self.pieces) > REMEMBERED_PIECES:
+            self.pieces.forget()
+        new = set().union(*split).difference(known)
+        for some in ([c for c in new if c.isascii()], [c for c in new if not c.isascii()]):
+            for at in range(0, len(some), 1_000):
+                part = some[at : at + 1_000]
+                known.update(zip(part, self.ids(part), strict=True))
         out = [b"".join([known[c] for c in chunks]) for chunks in split]
         for chunk in new:
             if len(chunk) > LONG_CHUNK:

@@ -44,3 +44,22 @@ def test_places_and_checksums_equal_the_library(spark, tokenizer, tmp_path):
 def test_no_documents_give_no_files(spark, tokenizer, tmp_path):
     shards = token_files.write_token_files(spark.createDataFrame([], DOCS), tokenizer, f"file://{tmp_path}", 2)
     assert shards.count() == 0 and token_files.read_token_files(shards).count() == 0
+
+
+def test_words_cut_into_pieces_get_the_ids_of_the_whole_text(tokenizer):
+    library = Tokenizer.from_file(tokenizer)
+    # Made-up words: letters that compose or lower-case in several ways, control characters and apostrophes.
+    words = ["J\u030c", "\u0130x", "\u0301e", "\u0120", "Ž7", "ß", "漢字", "\x00a", "b\x7f", "a\x1cb", "don't", "%%%'S", "I'LL", "x²", "=\u0338", "ÿ", "Word,", "word"]
+    rng = random.Random(6)
+    texts = [*words, " \x1d ", *("  ".join(rng.choices(words, k=40)) for _ in range(50))]
+    want = [struct.pack(f"<{len(ids)}I", *ids) for ids in (library.encode(t, add_special_tokens=False).ids for t in texts)]
+    encoder = token_files.ChunkEncoder(library.to_str())
+    assert encoder.encode(texts) == want and encoder.encode(texts) == want
+
+
+def test_a_known_word_with_other_capitals_or_punctuation_is_not_encoded_anew(tokenizer):
+    encoder = token_files.ChunkEncoder(Tokenizer.from_file(tokenizer).to_str())
+    encoder.encode(["harvest , !"])
+    known = len(encoder.pieces)
+    encoder.encode(["Harvest, HARVEST! harvest,"])
+    assert len(encoder.pieces) == known
